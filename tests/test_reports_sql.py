@@ -1,0 +1,30 @@
+"""Reports agree with independent DuckDB SQL over the same tables."""
+
+import pytest
+
+from etalage.operators import reports as rep
+from etalage.plans import jobs
+from tests.conftest import duck_over
+from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
+
+CASES = [
+    ("dashboard_totals", rep.DASHBOARD_TOTALS_SQL),
+    ("monthly_sales", rep.MONTHLY_SALES_SQL),
+    ("daily_sales", rep.DAILY_SALES_SQL),
+    ("weekly_sales", rep.WEEKLY_SALES_SQL),
+    ("customer_activity", rep.CUSTOMER_ACTIVITY_SQL),
+    ("category_sales", rep.CATEGORY_SALES_SQL),
+    ("brand_sales", rep.BRAND_SALES_SQL),
+    ("order_link_stats", rep.ORDER_LINK_STATS_SQL),
+    ("top_products", rep.TOP_PRODUCTS_SQL),
+    ("top_category_products", rep.TOP_CATEGORY_PRODUCTS_SQL),
+    ("top_customers", rep.TOP_CUSTOMERS_SQL),
+    ("recent_orders", rep.RECENT_ORDERS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_report_matches_sql(spark, sf_mid, name, sql):
+    actual = rows_of_spark(getattr(jobs, name)(spark, sf_mid))
+    expected = rows_of_duck(duck_over(sf_mid), sql)
+    assert_same_rows(actual, expected)
