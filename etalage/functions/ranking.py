@@ -43,3 +43,29 @@ def time_bucket(ts: Column, seconds: int = 86400 * 7, descending: bool = False)
 
 def id_bucket(col: Column, width: int = 1 << 14) -> Column:
     return F.floor(col / F.lit(width))
+
+
+def add_running_sums(df: DataFrame, values: dict[str, Column], order_cols: Sequence[Column],
+                     bucket: Column, partition_cols: Sequence[str]) -> DataFrame:
+    """Add, per name in values, the sum of that value over the strictly earlier
+    rows of the same partition (in order_cols order).
+
+    As with add_positions, a hot partition is split into buckets: bucket totals
+    are summed into offsets, and rows are only ordered within their bucket.
+    """
+    parts = list(partition_cols)
+    tagged = df.withColumn("_bucket", bucket)
+    for name, value in values.items():
+        tagged = tagged.withColumn(f"_v_{name}", F.coalesce(value, F.lit(0)))
+    totals = tagged.groupBy(*parts, "_bucket").agg(
+        *[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in values])
+    before = (Window.partitionBy(*parts).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*parts, "_bucket", *[
+        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in values])
+    within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = tagged.join(offsets, [*parts, "_bucket"])
+    for n in values:
+        out = out.withColumn(n, F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0)) + F.col(f"_o_{n}"))
+    return out.drop("_bucket", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])

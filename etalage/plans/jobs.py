@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.operators import catalog as cat
+from etalage.operators import inventory as inv
+from etalage.operators import orders as ords
+from etalage.operators import social
 from etalage.operators import reports as rep
 from etalage.operators import variants as var
-from etalage.sources.sinks import persist_table
+from etalage.sources.sinks import persist_table, persist_tables
 from etalage.sources.tables import ShopTables
 
 
@@ -199,3 +202,161 @@ def top_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recent_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return rep.recent_orders(t.shop_orders, t.accounts)
+
+
+# ---- orders --------------------------------------------------------------
+
+def resolve_item_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.resolve_item_store(t.order_lines, _catalog(t))
+
+
+def orders_with_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.orders_with_items(t.shop_orders, t.order_lines)
+
+
+def search_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.search_orders(t.shop_orders, t.order_lines, t.accounts)
+
+
+def link_orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link orphan orders by email and write the orders with filled user ids."""
+    t = ShopTables(spark, tables_dir)
+    persist_table(spark, ords.fill_orphan_users(t.shop_orders, t.accounts), "link_orphan_orders", "orders")
+    return ords.link_orphan_orders(t.shop_orders, t.accounts)
+
+
+def audit_order_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.audit_order_emails(t.shop_orders, t.accounts)
+
+
+def repair_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ords.repair_addresses(ShopTables(spark, tables_dir).shop_orders)
+
+
+def default_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ords.default_addresses(ShopTables(spark, tables_dir).shop_orders)
+
+
+def backfill_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.backfill_defaults(_catalog(t), t.shop_orders, t.accounts)
+
+
+def check_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.check_constraints(t.shop_orders, t.order_lines, t.reviews, t.discount_codes,
+                                  t.products, t.categories)
+
+
+def price_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return ords.price_carts(t.shop_orders, t.order_lines, _catalog(t), t.discount_codes)
+
+
+def apply_discounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Discount per coded order; writes the codes with raised usage counts."""
+    t = ShopTables(spark, tables_dir)
+    subtotals = ords.cart_subtotals(t.shop_orders, t.order_lines, _catalog(t))
+    discounts = persist_table(spark, ords.apply_discounts(subtotals, t.discount_codes),
+                              "apply_discounts", "discounts")
+    persist_table(spark, ords.codes_with_usage(t.discount_codes, discounts), "apply_discounts", "discount_codes")
+    return discounts
+
+
+# ---- reviews and favourites ----------------------------------------------
+
+def user_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return social.user_favorites(t.favorites, _catalog(t))
+
+
+def flag_favorites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return social.flag_favorites(t.reviews, t.favorites)
+
+
+def user_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return social.user_reviews(t.reviews, _catalog(t))
+
+
+def insert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept one review per user and product; accepted rows are appended to a
+    new reviews table, refused ones come back with their reason."""
+    t = ShopTables(spark, tables_dir)
+    result = persist_table(spark, social.insert_reviews(t.reviews, t.accounts, _catalog(t)),
+                           "insert_reviews", "requests")
+    accepted = t.reviews.join(result.filter(F.col("outcome") == "accepted")
+                              .select(F.col("review_id").alias("id")), "id", "left_semi")
+    persist_table(spark, accepted, "insert_reviews", "reviews")
+    return result
+
+
+# ---- stock and after-sale ------------------------------------------------
+
+def allocate_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allocate stock to orders in arrival order; writes remaining stock."""
+    t = ShopTables(spark, tables_dir)
+    outcomes, remaining = inv.allocate_orders(t.shop_orders, t.order_lines, _catalog(t), t.product_variants)
+    persist_table(spark, remaining, "allocate_orders", "stock")
+    return outcomes
+
+
+def apply_stock_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply stock requests; writes final stock and a count per outcome."""
+    t = ShopTables(spark, tables_dir)
+    outcomes, stock, summary = inv.apply_stock_movements(t.shop_requests, _catalog(t), t.product_variants)
+    stored = persist_table(spark, outcomes, "apply_stock_movements", "outcomes")
+    persist_tables(spark, "apply_stock_movements", {"stock": stock, "summary": summary})
+    return stored
+
+
+def cancel_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancel pending orders; writes orders and lines without them and restored stock."""
+    t = ShopTables(spark, tables_dir)
+    result, kept_orders, kept_lines, restored = inv.cancel_orders(
+        t.shop_requests, t.shop_orders, t.order_lines, _catalog(t), t.product_variants)
+    stored = persist_table(spark, result, "cancel_orders", "outcomes")
+    persist_tables(spark, "cancel_orders", {"orders": kept_orders, "order_lines": kept_lines,
+                                            "restored_stock": restored})
+    return stored
+
+
+def request_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accept whole return requests; writes lines with accepted returns marked."""
+    t = ShopTables(spark, tables_dir)
+    result, updated = inv.request_returns(t.shop_requests, t.shop_orders, t.order_lines)
+    stored = persist_table(spark, result, "request_returns", "outcomes")
+    persist_table(spark, updated, "request_returns", "order_lines")
+    return stored
+
+
+def decide_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decide requested returns; writes decided lines and restocked main variants."""
+    t = ShopTables(spark, tables_dir)
+    result, updated, restocked = inv.decide_returns(t.shop_requests, t.shop_orders, t.order_lines, _catalog(t))
+    stored = persist_table(spark, result, "decide_returns", "outcomes")
+    persist_tables(spark, "decide_returns", {"order_lines": updated, "restocked": restocked})
+    return stored
+
+
+def mark_refunds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mark refunds; writes the updated orders and lines."""
+    t = ShopTables(spark, tables_dir)
+    result, upd_orders, upd_lines = inv.mark_refunds(t.shop_requests, t.shop_orders, t.order_lines)
+    stored = persist_table(spark, result, "mark_refunds", "outcomes")
+    persist_tables(spark, "mark_refunds", {"orders": upd_orders, "order_lines": upd_lines})
+    return stored
+
+
+def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply status updates; writes updated orders and the notification outbox."""
+    t = ShopTables(spark, tables_dir)
+    result, upd, outbox = inv.order_status_changes(t.shop_orders, t.shop_requests)
+    stored = persist_table(spark, result, "order_status_changes", "outcomes")
+    persist_tables(spark, "order_status_changes", {"orders": upd, "outbox": outbox})
+    return stored
