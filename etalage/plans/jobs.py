@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from etalage.operators import catalog as cat
 from etalage.operators import inventory as inv
 from etalage.operators import orders as ords
+from etalage.operators import payments as pay
 from etalage.operators import social
 from etalage.operators import reports as rep
 from etalage.operators import variants as var
@@ -360,3 +361,73 @@ def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = persist_table(spark, result, "order_status_changes", "outcomes")
     persist_tables(spark, "order_status_changes", {"orders": upd, "outbox": outbox})
     return stored
+
+
+# ---- payment events (batch) ----------------------------------------------
+
+def parse_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return pay.parse_cart_lines(pay.distinct_events(t.payment_events, [pay.CHECKOUT]))
+
+
+def orders_from_checkouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build orders from checkouts; writes orders, lines and account links."""
+    t = ShopTables(spark, tables_dir)
+    lines, _ = pay.build_checkout_orders(pay.distinct_events(t.payment_events, [pay.CHECKOUT]),
+                                         t.accounts, _catalog(t))
+    stored = persist_table(spark, lines, "orders_from_checkouts", "order_lines")
+    orders = stored.groupBy("order_number").agg(
+        F.first("event_id").alias("event_id"), F.first("user_id").alias("user_id"),
+        F.first("email").alias("email"), F.first("total_amount").alias("total_amount"),
+        F.first("status").alias("status"), F.first("payment_status").alias("payment_status"),
+        F.first("created").alias("created_at"), F.first("session_id").alias("session_id"))
+    links = stored.filter("user_from_email").select("order_number", "user_id", "email").distinct()
+    persist_tables(spark, "orders_from_checkouts", {"orders": orders, "account_links": links})
+    return stored.select(*pay.ORDER_LINE_COLUMNS)
+
+
+def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkouts that build no order; also written as JSON files."""
+    t = ShopTables(spark, tables_dir)
+    dead = persist_table(spark, pay.dead_letters(t.payment_events, t.accounts, _catalog(t)),
+                         "dead_letters", "dead_letters")
+    from etalage.session import new_output_path
+    dead.write.json(f"{new_output_path(spark, 'dead_letters')}/json")
+    return dead
+
+
+def correlate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return pay.correlate_payments(t.payment_events, t.shop_orders).drop("created", "order_key")
+
+
+def payment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final payment state per order number; writes the upserted orders table."""
+    t = ShopTables(spark, tables_dir)
+    state = pay.payment_state(pay.correlate_payments(t.payment_events, t.shop_orders), t.shop_orders)
+    return persist_table(spark, state, "payment_state", "order_state")
+
+
+# ---- payment events (streaming) ------------------------------------------
+
+def ingest_payment_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the deliveries through the ingest job and return the routed table."""
+    from etalage.session import new_output_path
+    from etalage.streaming.payment_stream import PaymentEventIngest, event_stream, table_glob
+    out = new_output_path(spark, "ingest_payment_events")
+    job = PaymentEventIngest(spark, out)
+    job.start(event_stream(spark, table_glob(tables_dir))).awaitTermination()
+    job.write_route_tables(f"{out}/tables")
+    return job.routed().select("event_id", "event_type", "created", "route", "order_number",
+                               "deliveries", "first_received_at")
+
+
+def order_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the deliveries into the live orders table and return its final state."""
+    from etalage.session import new_output_path
+    from etalage.streaming.payment_stream import OrderStateStream, event_stream, table_glob
+    t = ShopTables(spark, tables_dir)
+    job = OrderStateStream(spark, new_output_path(spark, "order_state_stream"), t.shop_orders,
+                           t.accounts, _catalog(t))
+    job.start(event_stream(spark, table_glob(tables_dir))).awaitTermination()
+    return job.current()
