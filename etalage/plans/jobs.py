@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from etalage.operators import catalog as cat
 from etalage.operators import inventory as inv
+from etalage.operators import maintenance as mnt
+from etalage.operators import provider as prov
 from etalage.operators import orders as ords
 from etalage.operators import payments as pay
 from etalage.operators import social
 from etalage.operators import reports as rep
 from etalage.operators import variants as var
 from etalage.sources.sinks import persist_table, persist_tables
-from etalage.sources.tables import ShopTables
+from etalage.session import new_output_path
+from etalage.sources import files
+from etalage.sources.tables import SHOP_TABLES, ShopTables
 
 
 def _catalog(t: ShopTables) -> DataFrame:
@@ -431,3 +435,161 @@ def order_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                            t.accounts, _catalog(t))
     job.start(event_stream(spark, table_glob(tables_dir))).awaitTermination()
     return job.current()
+
+
+
+def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final stock per variant after every kind of movement; writes the ledger."""
+    t = ShopTables(spark, tables_dir)
+    ledger, levels = inv.stock_ledger(t.shop_orders, t.order_lines, t.shop_requests, _catalog(t),
+                                      t.product_variants)
+    persist_tables(spark, "stock_ledger", {"movements": levels})
+    return persist_table(spark, ledger, "stock_ledger", "final_stock")
+
+
+# ---- catalog maintenance -------------------------------------------------
+
+def archive_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mnt.archive_seasonal(_catalog(ShopTables(spark, tables_dir)))
+
+
+def purge_stale_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purge stale products; writes the catalog without them."""
+    t = ShopTables(spark, tables_dir)
+    cat_ = _catalog(t)
+    purged = persist_table(spark, mnt.purge_stale_products(cat_, t.order_lines), "purge_stale_products", "purged")
+    persist_table(spark, cat_.join(purged, ["store", "product_id"], "left_anti"), "purge_stale_products",
+                  "catalog", partition_by=["store"])
+    return purged
+
+
+def lifecycle_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly cleanup; writes the cleaned catalog and counts per action."""
+    t = ShopTables(spark, tables_dir)
+    actions, cleaned = mnt.lifecycle_cleanup(_catalog(t), t.order_lines)
+    stored = persist_table(spark, actions, "lifecycle_cleanup", "actions")
+    persist_tables(spark, "lifecycle_cleanup", {
+        "catalog": cleaned, "counts": stored.groupBy("action").agg(F.count(F.lit(1)).alias("products"))},
+        partition_by={"catalog": ["store"]})
+    return stored
+
+
+def deletion_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return mnt.deletion_plan(_catalog(t), t.order_lines)
+
+
+def cascade_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delete brand 7's products and dependents; writes each remaining table."""
+    t = ShopTables(spark, tables_dir)
+    counts, remaining = mnt.cascade_delete(t.products, _catalog(t), t.product_variants, t.order_lines,
+                                           t.reviews, t.favorites, brand_id=7)
+    persist_tables(spark, "cascade_delete", remaining)
+    return counts
+
+
+def bulk_update_brand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature every product of brand 7; writes the updated catalog."""
+    t = ShopTables(spark, tables_dir)
+    changes, updated = mnt.bulk_update_brand(_catalog(t), t.brands, brand_id=7, featured=True)
+    persist_table(spark, updated, "bulk_update_brand", "catalog", partition_by=["store"])
+    return changes
+
+
+def reprice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raise brand 7's prices by 10%; writes the catalog and variant rows."""
+    t = ShopTables(spark, tables_dir)
+    changes, new_catalog, new_rows = mnt.reprice(_catalog(t), t.brands, t.product_variants, brand_id=7, percent=10)
+    persist_tables(spark, "reprice", {"catalog": new_catalog, "product_variants": new_rows})
+    return changes
+
+
+def replace_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace variant rows by each product's JSON set; writes the new rows table."""
+    t = ShopTables(spark, tables_dir)
+    counts, table = mnt.replace_variants(_catalog(t), t.product_variants)
+    persist_table(spark, table, "replace_variants", "product_variants")
+    return counts
+
+
+def split_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Move labelled main products to their stores; writes every new table."""
+    t = ShopTables(spark, tables_dir)
+    result, tables = mnt.split_catalog(_catalog(t), t.order_lines, t.reviews, t.favorites)
+    persist_tables(spark, "split_catalog", tables, partition_by={"catalog": ["store"]})
+    return result
+
+
+def verify_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    result, _ = mnt.split_catalog(_catalog(t), t.order_lines, t.reviews, t.favorites)
+    return mnt.verify_migration(result)
+
+
+def validate_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failing rules per product; writes failing and valid products apart."""
+    t = ShopTables(spark, tables_dir)
+    cat_ = _catalog(t)
+    failing = persist_table(spark, mnt.validate_products(cat_), "validate_products", "reasons")
+    persist_tables(spark, "validate_products", {
+        "quarantine": cat_.join(failing, ["store", "product_id"], "left_semi"),
+        "valid": cat_.join(failing, ["store", "product_id"], "left_anti")})
+    return failing
+
+
+def normalize_brand_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return mnt.normalize_brand_assets(ShopTables(spark, tables_dir).brands)
+
+
+# ---- provider feed -------------------------------------------------------
+
+def provider_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return prov.provider_feed(_catalog(t), t.brands, t.categories).select(*prov.FEED_COLUMNS)
+
+
+# ---- files and copies ----------------------------------------------------
+
+EXPORT_COLUMNS = ("store", "id", "name", "price", "images", "variants")
+
+
+def export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write product columns as a headed CSV folder and return it read back."""
+    t = ShopTables(spark, tables_dir)
+    return files.export_csv(t.products, f"{new_output_path(spark, 'export_csv')}/products_csv", EXPORT_COLUMNS)
+
+
+def copy_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy every shop table to a new folder and report both row counts."""
+    t = ShopTables(spark, tables_dir)
+    return files.copy_tables(spark, {n: t.read(n) for n in SHOP_TABLES}, new_output_path(spark, "copy_tables"))
+
+
+def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot three reports for the as_of date into a new snapshot store."""
+    t = ShopTables(spark, tables_dir)
+    reports = {
+        "monthly_sales": lambda: rep.monthly_sales(t.shop_orders),
+        "customer_activity": lambda: rep.customer_activity(t.accounts, t.shop_orders),
+        "category_sales": lambda: rep.category_sales(t.categories, _catalog(t), t.order_lines),
+    }
+    return files.refresh_snapshot(spark, f"{new_output_path(spark, 'refresh_snapshot')}/snapshots", reports)
+
+
+# ---- whole jobs ----------------------------------------------------------
+
+def order_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link orphans, rebuild addresses, fill placeholders; writes a new orders table."""
+    from etalage.plans.order_repair import repair_orders
+    t = ShopTables(spark, tables_dir)
+    repaired = persist_table(spark, repair_orders(t.shop_orders, t.accounts), "order_repair", "orders")
+    return repaired.select(F.col("id").alias("order_id"), "user_id", "address_source")
+
+
+def variant_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit, explode and rebuild variants; writes catalog, rows and audit."""
+    from etalage.plans.variant_sync import sync_variants
+    t = ShopTables(spark, tables_dir)
+    result, tables = sync_variants(_catalog(t), t.product_variants)
+    persist_tables(spark, "variant_sync", tables)
+    return result
