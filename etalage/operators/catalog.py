@@ -306,3 +306,120 @@ def match_collection_brands(collections: DataFrame, brands: DataFrame,
             .withColumn("matched", F.col("brand_id").isNull() & F.col("_matched").isNotNull())
             .withColumn("brand_id", F.coalesce(F.col("brand_id"), F.col("_matched")))
             .drop("_matched"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the catalog jobs.
+CATALOG_CTE = """
+WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)
+"""
+
+UNIFY_CATALOG_SQL = CATALOG_CTE + """
+SELECT store, product_id, name, price, old_price, category_id, brand_id, brand, store_type, active,
+       featured, new, _actiontype, stock_status, last_stock_update, created_at
+FROM catalog
+"""
+
+LIVE_CATALOG_SQL = CATALOG_CTE + """
+SELECT store, product_id, name, store_type FROM catalog
+WHERE active AND store_type IS NOT NULL AND store_type <> 'deleted'
+  AND (_actiontype IS NULL OR _actiontype NOT IN ('hardDelete', 'delete', 'permDelete'))
+"""
+
+FILTER_CATALOG_SQL = CATALOG_CTE + """
+SELECT store, product_id, name, price FROM catalog
+WHERE active AND category_id = 3 AND price BETWEEN 50.00 AND 150.00
+"""
+
+SEARCH_CATALOG_SQL = CATALOG_CTE + """
+SELECT store, product_id, name, coalesce(lower(name) LIKE '%veste%', false) AS in_name FROM catalog
+WHERE lower(name) LIKE '%veste%' OR lower(description) LIKE '%veste%'
+"""
+
+SITEMAP_FEED_SQL = CATALOG_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY store, product_id) AS INTEGER) AS position, store, product_id,
+       CAST(product_id AS VARCHAR) AS id_text
+FROM catalog ORDER BY store, product_id LIMIT 200
+"""
+
+ALL_BRAND_NAMES_SQL = """
+SELECT name, bool_or(t) AS in_table FROM (
+  SELECT brand AS name, false AS t FROM products WHERE brand IS NOT NULL
+  UNION ALL SELECT name, true FROM brands) GROUP BY name
+"""
+
+BRAND_MEMBERS_CTE = CATALOG_CTE + """
+, members AS (
+  SELECT DISTINCT b.id AS brand_id, c.* FROM catalog c JOIN brands b
+    ON c.brand_id = b.id
+    OR lower(regexp_replace(c.brand, '^\\s+|\\s+$', '', 'g')) = lower(regexp_replace(b.name, '^\\s+|\\s+$', '', 'g')))
+"""
+
+BRAND_PRODUCTS_SQL = BRAND_MEMBERS_CTE + """
+SELECT m.brand_id, m.store, m.product_id, m.name FROM (SELECT DISTINCT ON (brand_id, store, product_id) * FROM members) m
+"""
+
+BRAND_PROFILE_SQL = BRAND_MEMBERS_CTE + """
+SELECT brand_id, store_type, count(*) AS products, count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE new) AS new, count(*) FILTER (WHERE featured) AS featured
+FROM (SELECT DISTINCT ON (brand_id, store, product_id) * FROM members) GROUP BY brand_id, store_type
+"""
+
+BRAND_ACTIVE_COUNTS_SQL = CATALOG_CTE + """
+SELECT b.id AS brand_id, b.name, count(c.product_id) AS active_products
+FROM brands b LEFT JOIN catalog c ON c.brand_id = b.id AND c.active GROUP BY b.id, b.name
+"""
+
+STORE_STATS_SQL = CATALOG_CTE + """
+SELECT s.store, count(c.product_id) FILTER (WHERE c.active) AS active_count,
+       count(c.product_id) FILTER (WHERE c.active AND c.new) AS new_count
+FROM (VALUES ('main'), ('sneakers'), ('kids')) s(store)
+LEFT JOIN catalog c ON c.store = s.store AND (c.store <> 'main' OR c.store_type = 'adult')
+GROUP BY s.store
+"""
+
+STORE_TYPE_STATS_SQL = CATALOG_CTE + """
+, live AS (SELECT * FROM catalog WHERE store = 'main' AND active AND store_type IS NOT NULL
+           AND store_type <> 'deleted'
+           AND (_actiontype IS NULL OR _actiontype NOT IN ('hardDelete', 'delete', 'permDelete')))
+, labels AS (SELECT store_type FROM live UNION SELECT * FROM (VALUES ('adult'), ('kids'), ('sneakers'), ('cpcompany')))
+SELECT l.store_type, count(v.product_id) AS total, count(v.product_id) FILTER (WHERE v.new) AS new_count
+FROM labels l LEFT JOIN live v ON v.store_type = l.store_type GROUP BY l.store_type
+"""
+
+CATALOG_HEALTH_SQL = CATALOG_CTE + """
+SELECT store, count(*) AS total, count(*) FILTER (WHERE active) AS active,
+       count(*) FILTER (WHERE stock_status = 'in_stock') AS in_stock
+FROM catalog GROUP BY ROLLUP (store)
+"""
+
+BROWSE_CATALOG_SQL = CATALOG_CTE + """
+, cand AS (SELECT * FROM catalog WHERE active AND ((store = 'main' AND store_type = 'adult')
+                                                   OR store IN ('sneakers', 'kids')))
+, ranked AS (SELECT row_number() OVER (ORDER BY price, store, product_id) AS position, store, product_id, name, price
+             FROM cand)
+SELECT position, store, product_id, name, price, (SELECT count(*) FROM cand) AS total_items,
+       CAST(ceil((SELECT count(*) FROM cand) / 50.0) AS BIGINT) AS total_pages
+FROM ranked WHERE position BETWEEN 51 AND 100
+"""
+
+PAGINATE_CATALOG_SQL = CATALOG_CTE + """
+, live AS (SELECT store, product_id FROM catalog WHERE active AND store_type IS NOT NULL AND store_type <> 'deleted'
+           AND (_actiontype IS NULL OR _actiontype NOT IN ('hardDelete', 'delete', 'permDelete')))
+, ranked AS (SELECT store, product_id, row_number() OVER (ORDER BY store, product_id) AS position,
+                    count(*) OVER () AS total_items FROM live)
+SELECT store, product_id, position, CAST(ceil(position / 50.0) AS BIGINT) AS page, total_items,
+       CAST(ceil(total_items / 50.0) AS BIGINT) AS total_pages,
+       ceil(position / 50.0) < ceil(total_items / 50.0) AS has_next, ceil(position / 50.0) > 1 AS has_previous
+FROM ranked
+"""
+
+RESOLVE_PRODUCTS_SQL = """
+WITH refs AS (SELECT DISTINCT store AS hint, product_id FROM shop_requests
+              WHERE kind = 'stock_update' AND product_id IS NOT NULL),
+     k AS (SELECT DISTINCT store, id FROM products)
+SELECT r.hint, r.product_id,
+       CASE WHEN EXISTS (SELECT 1 FROM k WHERE k.store = r.hint AND k.id = r.product_id) THEN r.hint
+            ELSE (SELECT k.store FROM k WHERE k.id = r.product_id
+                  ORDER BY list_position(['corner', 'sneakers', 'kids', 'main'], k.store) LIMIT 1) END AS store
+FROM refs r
+"""

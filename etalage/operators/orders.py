@@ -327,3 +327,162 @@ def price_carts(orders: DataFrame, lines: DataFrame, catalog: DataFrame, codes:
         F.when(priced, ship).alias("shipping_cents"),
         F.when(priced, disc).alias("discount_cents"),
         F.when(priced, F.col("subtotal_cents") + ship - disc).alias("total_cents"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the order jobs.
+_LINE_STORE_SQL = """CASE WHEN product_id IS NOT NULL THEN 'main' WHEN corner_product_id IS NOT NULL THEN 'corner'
+ WHEN sneakers_product_id IS NOT NULL THEN 'sneakers' WHEN kids_product_id IS NOT NULL THEN 'kids' END"""
+_LINE_PID_SQL = "coalesce(product_id, corner_product_id, sneakers_product_id, kids_product_id)"
+_BEST_EMAIL_SQL = ("coalesce(nullif(shipping_info.email, ''), nullif(payment_data.customerEmail, ''), "
+                   "nullif(customer_info.email, ''))")
+
+RESOLVE_ITEM_STORE_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (id) * FROM order_lines),
+     r AS (SELECT id AS line_id, order_id, {_LINE_STORE_SQL} AS store, {_LINE_PID_SQL} AS product_id FROM l),
+     k AS (SELECT DISTINCT store, id FROM products)
+SELECT r.line_id, r.order_id, r.store, r.product_id,
+       EXISTS (SELECT 1 FROM k WHERE k.store = r.store AND k.id = r.product_id) AS found
+FROM r
+"""
+
+LINK_ORPHAN_ORDERS_SQL = f"""
+WITH o AS (SELECT id AS order_id, {_BEST_EMAIL_SQL} AS email FROM shop_orders WHERE user_id IS NULL),
+     a AS (SELECT email, min(id) AS uid FROM accounts GROUP BY email)
+SELECT o.order_id, o.email, a.uid AS user_id FROM o LEFT JOIN a ON a.email = o.email
+"""
+
+AUDIT_ORDER_EMAILS_SQL = f"""
+SELECT id AS order_id, 'orphan' AS kind, {_BEST_EMAIL_SQL} AS best_email, CAST(NULL AS VARCHAR) AS account_email
+FROM shop_orders WHERE user_id IS NULL
+UNION ALL
+SELECT o.id, 'mismatch', {_BEST_EMAIL_SQL.replace('shipping_info', 'o.shipping_info')
+                          .replace('payment_data', 'o.payment_data').replace('customer_info', 'o.customer_info')},
+       a.email
+FROM shop_orders o JOIN accounts a ON a.id = o.user_id
+WHERE o.shipping_info.email IS NOT NULL AND o.shipping_info.email <> a.email
+"""
+
+_COMPLETE = ("(coalesce(regexp_replace({a}.line1, '^\\\\s+|\\\\s+$', '', 'g') <> '', false) AND "
+             "coalesce(regexp_replace({a}.city, '^\\\\s+|\\\\s+$', '', 'g') <> '', false) AND "
+             "coalesce(regexp_replace({a}.postal_code, '^\\\\s+|\\\\s+$', '', 'g') <> '', false))")
+
+REPAIR_ADDRESSES_SQL = """
+WITH n AS (SELECT id, customer_info.address AS ca, payment_data.customerAddress AS pa FROM shop_orders
+           WHERE shipping_info IS NULL OR NOT coalesce(shipping_info.hasAddress, false)
+              OR NOT coalesce(shipping_info.isValid, false)),
+     s AS (SELECT id, ca, pa, CASE WHEN """ + _COMPLETE.format(a="ca") + """ THEN 'customer_info'
+                                   WHEN """ + _COMPLETE.format(a="pa") + """ THEN 'payment_data' END AS source FROM n)
+SELECT id AS order_id, source,
+       CASE source WHEN 'customer_info' THEN ca.line1 WHEN 'payment_data' THEN pa.line1 END AS address,
+       CASE source WHEN 'customer_info' THEN ca.city WHEN 'payment_data' THEN pa.city END AS city,
+       CASE source WHEN 'customer_info' THEN ca.postal_code WHEN 'payment_data' THEN pa.postal_code END AS postal_code,
+       CASE source WHEN 'customer_info' THEN ca.country WHEN 'payment_data' THEN pa.country END AS country,
+       source IS NOT NULL AS repaired
+FROM s
+"""
+
+DEFAULT_ADDRESSES_SQL = """
+WITH n AS (SELECT id, customer_info.address AS ca, payment_data.customerAddress AS pa FROM shop_orders
+           WHERE shipping_info IS NULL OR NOT coalesce(shipping_info.hasAddress, false)
+              OR NOT coalesce(shipping_info.isValid, false)),
+     unrepaired AS (SELECT id FROM n WHERE NOT (""" + _COMPLETE.format(a="ca") + """)
+                                         AND NOT (""" + _COMPLETE.format(a="pa") + """)),
+     gaps AS (SELECT id FROM shop_orders WHERE nullif(shipping_info.addressType, '') IS NULL
+                                            OR nullif(shipping_info.address, '') IS NULL),
+     t AS (SELECT id FROM unrepaired UNION SELECT id FROM gaps)
+SELECT o.id AS order_id, coalesce(nullif(o.shipping_info.address, ''), 'Non spécifiée') AS address,
+       coalesce(nullif(o.shipping_info.deliveryType, ''), 'standard') AS delivery_type,
+       'shipping' AS address_type, true AS has_address, true AS is_valid, true AS imputed
+FROM shop_orders o JOIN t ON t.id = o.id
+"""
+
+BACKFILL_DEFAULTS_SQL = """
+WITH catalog AS (SELECT DISTINCT ON (store, id) * FROM products)
+SELECT 'products' AS table_name, store || ':' || id AS row_key, 'store_type' AS column_name, 'adult' AS value
+FROM catalog WHERE store = 'main' AND store_type IS NULL
+UNION ALL
+SELECT 'shop_orders', CAST(id AS VARCHAR), 'order_number',
+       'ORDER-' || CASE WHEN length(CAST(id AS VARCHAR)) >= 8 THEN CAST(id AS VARCHAR) ELSE lpad(CAST(id AS VARCHAR), 8, '0') END
+FROM shop_orders WHERE order_number IS NULL
+UNION ALL
+SELECT 'accounts', CAST(id AS VARCHAR), 'notification_settings',
+       '{"email":true,"push":false,"marketing":false,"security":true}'
+FROM accounts WHERE notification_settings IS NULL
+UNION ALL
+SELECT 'products', store || ':' || id, 'stock_status', 'in_stock' FROM catalog WHERE stock_status IS NULL
+"""
+
+CHECK_CONSTRAINTS_SQL = """
+SELECT 'shop_orders' AS table_name, 'status_enum' AS rule,
+       count(*) FILTER (WHERE status NOT IN ('pending', 'processing', 'completed', 'shipped', 'delivered', 'cancelled')) AS bad_rows
+FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'payment_status_enum',
+       count(*) FILTER (WHERE payment_status NOT IN ('pending', 'completed', 'failed', 'refunded', 'paid', 'authorized'))
+FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'order_number_not_null', count(*) FILTER (WHERE order_number IS NULL) FROM shop_orders
+UNION ALL SELECT 'shop_orders', 'order_number_unique', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM shop_orders WHERE order_number IS NOT NULL GROUP BY order_number HAVING count(*) > 1)
+UNION ALL SELECT 'reviews', 'rating_range', count(*) FILTER (WHERE rating NOT BETWEEN 1 AND 5) FROM reviews
+UNION ALL SELECT 'discount_codes', 'type_enum', count(*) FILTER (WHERE type NOT IN ('percentage', 'fixed'))
+FROM discount_codes
+UNION ALL SELECT 'discount_codes', 'code_unique', coalesce(sum(n), 0) FROM (
+  SELECT count(*) AS n FROM discount_codes WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1)
+UNION ALL SELECT 'order_lines', 'quantity_positive', count(*) FILTER (WHERE quantity <= 0) FROM order_lines
+UNION ALL SELECT 'order_lines', 'order_id_fk', count(*) FROM order_lines l
+  WHERE NOT EXISTS (SELECT 1 FROM shop_orders o WHERE o.id = l.order_id)
+UNION ALL SELECT 'products', 'category_id_fk', count(*) FROM products p
+  WHERE p.category_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM categories c WHERE c.id = p.category_id)
+UNION ALL SELECT 'products', 'price_positive', count(*) FILTER (WHERE price <= 0) FROM products
+"""
+
+SEARCH_ORDERS_SQL = """
+WITH o AS (SELECT o.*, a.username, a.email AS account_email FROM shop_orders o LEFT JOIN accounts a ON a.id = o.user_id),
+     hits AS (SELECT * FROM o WHERE
+        coalesce(contains(lower(order_number), 'ord-17'), false) OR coalesce(contains(lower(account_email), 'ord-17'), false)
+        OR coalesce(contains(lower(shipping_info.email), 'ord-17'), false) OR contains(lower(status), 'ord-17')
+        OR contains(lower(payment_status), 'ord-17') OR coalesce(contains(lower(shipping_method), 'ord-17'), false)
+        OR coalesce(contains(lower(discount_code), 'ord-17'), false) OR starts_with(CAST(id AS VARCHAR), 'ord-17')),
+     t AS (SELECT order_id, count(*) AS item_count, sum(quantity * price) AS line_total
+           FROM (SELECT DISTINCT ON (id) * FROM order_lines) GROUP BY order_id)
+SELECT row_number() OVER (ORDER BY h.created_at DESC NULLS LAST, h.id) AS position, h.id AS order_id, h.order_number,
+       h.username, coalesce(t.item_count, 0) AS item_count, CAST(coalesce(t.line_total, 0) AS DECIMAL(20,2)) AS line_total
+FROM hits h LEFT JOIN t ON t.order_id = h.id
+"""
+
+ORDERS_CARTS_CTE = f"""
+WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products),
+     r AS (SELECT order_id, quantity, {_LINE_STORE_SQL} AS store, {_LINE_PID_SQL} AS product_id
+           FROM (SELECT DISTINCT ON (id) * FROM order_lines)),
+     p AS (SELECT r.order_id, count(*) AS n, bool_or(c.product_id IS NULL OR NOT coalesce(c.active, false)) AS bad,
+                  sum(r.quantity * c.price) AS sub
+           FROM r LEFT JOIN catalog c ON c.store = r.store AND c.product_id = r.product_id GROUP BY r.order_id),
+     s AS (SELECT o.id AS order_id, o.shipping_method, o.discount_code, o.created_at,
+                  CASE WHEN p.n IS NULL THEN 'empty' WHEN p.bad THEN 'unknown_product' ELSE 'priced' END AS status,
+                  CASE WHEN p.n IS NOT NULL AND NOT p.bad THEN CAST(p.sub * 100 AS BIGINT) END AS subtotal_cents
+           FROM shop_orders o LEFT JOIN p ON p.order_id = o.id),
+     m AS (SELECT s.order_id, s.discount_code, s.subtotal_cents,
+                  (SELECT c.id FROM discount_codes c WHERE c.code = s.discount_code AND c.active
+                     AND c.expires_at > s.created_at ORDER BY c.id LIMIT 1) AS code_id
+           FROM s WHERE s.discount_code IS NOT NULL),
+     d AS (SELECT m.order_id, m.discount_code AS code, m.code_id,
+                  CASE WHEN m.code_id IS NOT NULL AND m.subtotal_cents IS NOT NULL THEN
+                    CAST(CASE c.type WHEN 'percentage' THEN round(CAST(m.subtotal_cents AS DECIMAL(20,0)) * c.value / 100, 0)
+                                     WHEN 'fixed' THEN least(c.value * 100, m.subtotal_cents) END AS BIGINT) ELSE 0 END AS discount_cents,
+                  m.code_id IS NOT NULL AND m.subtotal_cents IS NOT NULL AS applied
+           FROM m LEFT JOIN discount_codes c ON c.id = m.code_id)
+"""
+
+APPLY_DISCOUNTS_SQL = ORDERS_CARTS_CTE + "SELECT order_id, code, code_id, discount_cents, applied FROM d"
+
+PRICE_CARTS_SQL = ORDERS_CARTS_CTE + """
+, sh AS (SELECT s.*, CASE WHEN shipping_method = 'pickup' THEN 0
+                          WHEN shipping_method = 'express' THEN CASE WHEN subtotal_cents > 10000 THEN 0 ELSE 1500 END
+                          ELSE CASE WHEN subtotal_cents > 5000 THEN 0 ELSE 800 END END AS ship,
+                 coalesce(d.discount_cents, 0) AS disc
+         FROM s LEFT JOIN d USING (order_id))
+SELECT order_id, status, subtotal_cents,
+       CASE WHEN status = 'priced' THEN CAST(ship AS BIGINT) END AS shipping_cents,
+       CASE WHEN status = 'priced' THEN CAST(disc AS BIGINT) END AS discount_cents,
+       CASE WHEN status = 'priced' THEN subtotal_cents + ship - disc END AS total_cents
+FROM sh
+"""

@@ -86,3 +86,52 @@ def insert_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame)
                .when(F.col("_first") == F.col("review_id"), F.lit("accepted"))
                .otherwise(F.lit("duplicate")))
     return marked.select("review_id", "user_id", "store", "product_id", outcome.alias("outcome"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the review and favourite jobs.
+_CATALOG = "WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)"
+_REVIEW_KEYS = """SELECT id AS review_id, user_id,
+       CASE WHEN is_corner_product THEN 'corner' ELSE 'main' END AS store,
+       CASE WHEN is_corner_product THEN corner_product_id ELSE product_id END AS product_id,
+       rating, comment, created_at FROM reviews"""
+_FAVORITE_KEYS = """SELECT id AS favorite_id, user_id,
+       CASE WHEN is_corner_product THEN 'corner' ELSE 'main' END AS store, product_id, created_at FROM favorites"""
+
+USER_FAVORITES_SQL = _CATALOG + f"""
+, f AS ({_FAVORITE_KEYS})
+SELECT f.favorite_id, f.user_id, f.store, f.product_id, c.name, c.price,
+       CAST(row_number() OVER (PARTITION BY f.user_id ORDER BY f.created_at DESC NULLS LAST, f.favorite_id DESC)
+            AS INTEGER) AS position
+FROM f JOIN catalog c ON c.store = f.store AND c.product_id = f.product_id
+"""
+
+USER_REVIEWS_SQL = _CATALOG + f"""
+, r AS ({_REVIEW_KEYS})
+SELECT r.review_id, r.user_id, r.store, r.product_id, c.name, r.rating, r.comment,
+       CAST(row_number() OVER (PARTITION BY r.user_id ORDER BY r.created_at DESC NULLS LAST, r.review_id DESC)
+            AS INTEGER) AS position
+FROM r JOIN catalog c ON c.store = r.store AND c.product_id = r.product_id
+"""
+
+FLAG_FAVORITES_SQL = f"""
+WITH r AS ({_REVIEW_KEYS}), f AS ({_FAVORITE_KEYS}),
+     pairs AS (SELECT DISTINCT user_id, store, product_id FROM r WHERE user_id IS NOT NULL AND product_id IS NOT NULL)
+SELECT p.user_id, p.store, p.product_id,
+       EXISTS (SELECT 1 FROM f WHERE f.user_id = p.user_id AND f.store = p.store AND f.product_id = p.product_id)
+         AS is_favorite
+FROM pairs p
+"""
+
+INSERT_REVIEWS_SQL = _CATALOG + f"""
+, r AS ({_REVIEW_KEYS}),
+  v AS (SELECT r.*, EXISTS (SELECT 1 FROM accounts a WHERE a.id = r.user_id) AS has_user,
+               EXISTS (SELECT 1 FROM catalog c WHERE c.store = r.store AND c.product_id = r.product_id) AS has_product
+        FROM r),
+  ranked AS (SELECT v.*, CASE WHEN has_user AND has_product THEN row_number() OVER (
+                 PARTITION BY has_user AND has_product, user_id, store, product_id
+                 ORDER BY created_at NULLS LAST, review_id) END AS k FROM v)
+SELECT review_id, user_id, store, product_id,
+       CASE WHEN NOT has_user THEN 'no_user' WHEN NOT has_product THEN 'no_product'
+            WHEN k = 1 THEN 'accepted' ELSE 'duplicate' END AS outcome
+FROM ranked
+"""

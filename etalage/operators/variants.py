@@ -210,3 +210,67 @@ def edit_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
                                                              e["stock"].alias("stock"))).alias("variants")))
     touched = edits.select("store", "product_id").distinct()
     return edited.join(touched, ["store", "product_id"], "left_semi")
+
+
+# Reference SQL (DuckDB, over the raw tables) for the variant jobs.
+_CATALOG = "WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)"
+
+EXPLODE_VARIANTS_SQL = _CATALOG + """
+, arr AS (SELECT store, product_id, name, price, variants FROM catalog
+          WHERE json_valid(variants) AND json_type(variants::JSON) = 'ARRAY'),
+  el AS (SELECT store, product_id, name, price, p.pos, json_extract(variants, '$[' || p.pos || ']') AS e
+         FROM arr, LATERAL (SELECT unnest(range(CAST(json_array_length(variants) AS BIGINT))) AS pos) p)
+SELECT store, product_id, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(coalesce(json_extract_string(e, '$.size'), json_extract_string(e, '$.taille')), '^\\s+|\\s+$', '', 'g') AS size,
+       regexp_replace(coalesce(json_extract_string(e, '$.color'), json_extract_string(e, '$.couleur')), '^\\s+|\\s+$', '', 'g') AS color,
+       regexp_replace(json_extract_string(e, '$.colorLabel'), '^\\s+|\\s+$', '', 'g') AS color_label,
+       CASE WHEN json_type(e, '$.stock') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(e, '$.stock') AS INTEGER)
+            WHEN json_type(e, '$.stock') = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$.stock'), '[0-9]+')
+            THEN TRY_CAST(json_extract_string(e, '$.stock') AS INTEGER) END AS stock,
+       name, price
+FROM el WHERE json_type(e) = 'OBJECT'
+"""
+
+LIST_PRODUCT_VARIANTS_SQL = """
+SELECT id, store, product_id,
+       CAST(row_number() OVER (PARTITION BY store, product_id ORDER BY taille, couleur, id) AS INTEGER) AS pos,
+       taille, couleur, stock
+FROM (SELECT DISTINCT ON (id) * FROM product_variants) WHERE active
+"""
+
+VARIANT_OPTIONS_SQL = """
+SELECT store, product_id, list_sort(list_distinct(list(couleur))) AS colors,
+       list_sort(list_distinct(list(taille))) AS sizes
+FROM (SELECT DISTINCT ON (id) * FROM product_variants) WHERE active GROUP BY store, product_id
+"""
+
+TOP_VARIANT_PRODUCTS_SQL = _CATALOG + """
+, counts AS (SELECT store, product_id, count(*) AS variant_count
+             FROM (SELECT DISTINCT ON (id) * FROM product_variants) GROUP BY store, product_id),
+  top AS (SELECT * FROM counts ORDER BY variant_count DESC, store, product_id LIMIT 5)
+SELECT CAST(row_number() OVER (ORDER BY variant_count DESC, t.store, t.product_id) AS INTEGER) AS rank,
+       t.store, t.product_id, c.name, t.variant_count
+FROM top t LEFT JOIN catalog c ON c.store = t.store AND c.product_id = t.product_id
+"""
+
+VARIANT_STATS_SQL = _CATALOG + """
+, p AS (SELECT store, product_id FROM catalog WHERE store IN ('corner', 'sneakers', 'kids')),
+  v AS (SELECT store, product_id, count(*) AS n FROM (SELECT DISTINCT ON (id) * FROM product_variants)
+        GROUP BY store, product_id),
+  t AS (SELECT count(*) AS products, count(v.n) AS with_variants, coalesce(sum(v.n), 0) AS variant_rows
+        FROM p LEFT JOIN v USING (store, product_id))
+SELECT products, with_variants, CAST(variant_rows AS BIGINT) AS variant_rows,
+       CASE WHEN products > 0 THEN CAST(floor(variant_rows * 100 / products) / 100 AS DECIMAL(10,2)) END AS ratio
+FROM t
+"""
+
+NORMALIZE_IMAGES_SQL = _CATALOG + """
+, c AS (SELECT store, product_id, image_url,
+               list_filter(coalesce(images, []), lambda x: starts_with(x, 'https://img.cdn-shop.test/')) AS cdn_images
+        FROM catalog)
+SELECT store, product_id,
+       CASE WHEN starts_with(image_url, 'https://img.cdn-shop.test/') THEN image_url ELSE cdn_images[1] END AS main_image,
+       cdn_images,
+       list_transform(cdn_images, lambda x: regexp_replace(regexp_extract(x, '[^/]*$'), '\\.[^.]*$', '')) AS asset_ids
+FROM c
+"""
