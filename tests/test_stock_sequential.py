@@ -31,3 +31,24 @@ def test_stock_movements_equal_sequential(spark, which):
     got = sorted(((r["request_id"], r["outcome"], r["level_before"], r["level_after"])
                   for r in jobs.apply_stock_movements(spark, tables_dir).collect()), key=repr)
     assert got == expected
+
+
+def test_allocation_rounds_alone_equal_sequential(spark, monkeypatch):
+    """With the one-task finish disabled, the rounds alone reach the same answer."""
+    from etalage.operators import inventory
+    monkeypatch.setattr(inventory, "FINISH_ROWS", 0)
+    tables_dir = os.path.join(data_root(), "sf0.01")
+    expected, _ = sequential.allocate(tables_dir)
+    got = {r["order_id"]: (r["outcome"], r["amount"]) for r in jobs.allocate_orders(spark, tables_dir).collect()}
+    assert got == expected
+
+
+def test_hot_variant_split_equals_sequential(spark, monkeypatch):
+    """The bucketed running sums used for hot variants give the same answer."""
+    from etalage.operators import inventory
+    monkeypatch.setattr(inventory, "FINISH_ROWS", 0)
+    monkeypatch.setattr(inventory, "HOT_VARIANT_ROWS", 0)
+    tables_dir = os.path.join(data_root(), "odd")
+    expected, _ = sequential.allocate(tables_dir)
+    got = {r["order_id"]: (r["outcome"], r["amount"]) for r in jobs.allocate_orders(spark, tables_dir).collect()}
+    assert got == expected
