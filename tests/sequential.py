@@ -194,3 +194,149 @@ def stock_movements(tables_dir):
         level[k] = q if r["action"] == "set" else max(0, before - q)
         out.append((r["request_id"], "applied", before, level[k]))
     return sorted(out, key=repr), level
+
+
+def requests_of(tables_dir, kind, cols):
+    """Distinct request rows of one kind, in (created_at, request_id) order."""
+    rows = {tuple(r[c] for c in cols): r for r in table(tables_dir, "shop_requests") if r["kind"] == kind}
+    return sorted(rows.values(), key=lambda r: (r["created_at"], r["request_id"]))
+
+
+def cancel(tables_dir):
+    cands = candidates(tables_dir)
+    orders = {o["id"]: o for o in table(tables_dir, "shop_orders")}
+    lines = {}
+    for r in first_by(table(tables_dir, "order_lines"), lambda r: r["id"]).values():
+        lines.setdefault(r["order_id"], []).append(r)
+    gone, out = set(), []
+    for r in requests_of(tables_dir, "cancel", ("request_id", "created_at", "order_id", "actor_id", "actor_is_admin")):
+        o = orders.get(r["order_id"])
+        if o is None or r["order_id"] in gone:
+            out.append((r["request_id"], r["order_id"], "not_found", 0))
+        elif r["actor_is_admin"] is not True and r["actor_id"] != o["user_id"]:
+            out.append((r["request_id"], r["order_id"], "forbidden", 0))
+        elif o["status"] != "pending":
+            out.append((r["request_id"], r["order_id"], "not_pending", 0))
+        else:
+            units = 0
+            for ln in lines.get(r["order_id"], []):
+                store, pid = line_key(ln)
+                size, color = variant_info(ln["variant_info"])
+                if store and match(cands, store, pid, size, color) is not None:
+                    units += ln["quantity"]
+            gone.add(r["order_id"])
+            out.append((r["request_id"], r["order_id"], "cancelled", units))
+    return sorted(out, key=repr)
+
+
+def request_returns(tables_dir):
+    orders = {o["id"]: o for o in table(tables_dir, "shop_orders")}
+    lines = first_by(table(tables_dir, "order_lines"), lambda r: r["id"])
+    rows = requests_of(tables_dir, "return_request",
+                       ("request_id", "created_at", "order_id", "line_id", "actor_id", "quantity", "reason"))
+    groups = {}
+    for r in rows:
+        groups.setdefault(r["request_id"], []).append(r)
+    ordered = sorted(groups.items(), key=lambda kv: (min(x["created_at"] for x in kv[1]), kv[0]))
+    taken, out = set(), []
+    for rid, rs in ordered:
+        oid = next((x["order_id"] for x in rs if x["order_id"] is not None), None)
+        o = orders.get(oid) if oid is not None else None
+        reason = None
+        checks = []
+        for x in rs:
+            ox = orders.get(x["order_id"])
+            ln = lines.get(x["line_id"]) if x["line_id"] is not None else None
+            checks.append({
+                "no_order": ox is None,
+                "not_owner": ox is not None and x["actor_id"] != ox["user_id"],
+                "not_delivered": ox is None or ox["status"] != "delivered",
+                "no_line": ln is None or ln["order_id"] != x["order_id"],
+                "already_returned": (ln is not None and ln["return_status"] is not None and ln["return_status"] != "none")
+                or x["line_id"] in taken,
+                "bad_quantity": x["quantity"] is None or x["quantity"] < 1
+                or (ln is not None and ln["quantity"] is not None and x["quantity"] > ln["quantity"]),
+            })
+        for name in ("no_order", "not_owner", "not_delivered", "no_line", "already_returned", "bad_quantity"):
+            if any(c[name] for c in checks):
+                reason = name
+                break
+        if reason is None:
+            taken.update(x["line_id"] for x in rs)
+            out.append((rid, o["id"] if o else oid, "accepted", None, len(rs)))
+        else:
+            out.append((rid, oid, "refused", reason, len(rs)))
+    return sorted(out, key=repr)
+
+
+def decide_returns(tables_dir):
+    lines = first_by(table(tables_dir, "order_lines"), lambda r: r["id"])
+    requested = {}
+    for ln in lines.values():
+        if ln["return_status"] == "requested":
+            requested.setdefault(ln["order_id"], []).append(ln)
+    out = []
+    for r in requests_of(tables_dir, "return_decision",
+                         ("request_id", "created_at", "order_id", "actor_is_admin", "action")):
+        pending = requested.get(r["order_id"], [])
+        if r["actor_is_admin"] is not True:
+            out.append((r["request_id"], r["order_id"], "forbidden", 0, 0))
+        elif not pending:
+            out.append((r["request_id"], r["order_id"], "nothing_requested", 0, 0))
+        elif r["action"] not in ("approved", "rejected"):
+            out.append((r["request_id"], r["order_id"], "refused", 0, 0))
+        else:
+            units = sum(ln["return_quantity"] or 0 for ln in pending
+                        if line_key(ln)[0] == "main") if r["action"] == "approved" else 0
+            out.append((r["request_id"], r["order_id"], r["action"], len(pending), units))
+            requested[r["order_id"]] = []
+    return sorted(out, key=repr)
+
+
+def status_changes(tables_dir):
+    valid = ("pending", "processing", "completed", "shipped", "delivered", "cancelled")
+    status = {o["id"]: o["status"] for o in table(tables_dir, "shop_orders")}
+    out = []
+    for r in requests_of(tables_dir, "status_update", ("request_id", "created_at", "order_id", "action",
+                                                       "tracking_number", "carrier")):
+        oid, new = r["order_id"], r["action"]
+        if oid not in status:
+            out.append((r["request_id"], oid, None, new, "unknown_order", False, False))
+            continue
+        old = status[oid]
+        if new not in valid:
+            out.append((r["request_id"], oid, old, new, "refused", False, False))
+            continue
+        outcome = "unchanged" if new == old else "changed"
+        status[oid] = new
+        tracking = new == "shipped" and bool(r["tracking_number"])
+        out.append((r["request_id"], oid, old, new, outcome, outcome == "changed", tracking))
+    return sorted(out, key=repr)
+
+
+def audit(tables_dir):
+    out = []
+    for (store, pid), p in catalog(tables_dir).items():
+        text = p["variants"]
+        if text is None:
+            continue
+        try:
+            v = json.loads(text)
+        except ValueError:
+            out.append((store, pid, "not_json", "[]"))
+            continue
+        if v is None:
+            continue
+        if not isinstance(v, list):
+            out.append((store, pid, "not_array", "[]"))
+            continue
+        def has(e, *keys):
+            return isinstance(e, dict) and all(k in e for k in keys)
+        english = [e for e in v if has(e, "size", "color", "stock")]
+        french = [e for e in v if has(e, "taille", "couleur", "stock")]
+        if v and not english and not french:
+            out.append((store, pid, "no_complete_element", "[]"))
+        elif french and not english:
+            fixed = re.sub(r'"couleur"(\s*):', r'"color"\1:', re.sub(r'"taille"(\s*):', r'"size"\1:', text))
+            out.append((store, pid, "french_keys", fixed))
+    return sorted(out, key=repr)
