@@ -340,3 +340,90 @@ def audit(tables_dir):
             fixed = re.sub(r'"couleur"(\s*):', r'"color"\1:', re.sub(r'"taille"(\s*):', r'"size"\1:', text))
             out.append((store, pid, "french_keys", fixed))
     return sorted(out, key=repr)
+
+
+def _json(text):
+    try:
+        return json.loads(text)
+    except (TypeError, ValueError):
+        return None
+
+
+def _get(d, *path):
+    for p in path:
+        if not isinstance(d, dict):
+            return None
+        d = d.get(p)
+    return d
+
+
+def distinct_events(tables_dir, types):
+    best = {}
+    for r in table(tables_dir, "payment_events"):
+        if r["event_type"] not in types:
+            continue
+        k = (r["received_at"], r["event_data"])
+        if r["event_id"] not in best or k < (best[r["event_id"]]["received_at"], best[r["event_id"]]["event_data"]):
+            best[r["event_id"]] = r
+    return list(best.values())
+
+
+def payment_state(tables_dir):
+    succ, fail = "payment_intent.succeeded", "payment_intent.payment_failed"
+    orders = sorted(table(tables_dir, "shop_orders"), key=lambda o: o["id"])
+    by_number, by_intent, stored = {}, {}, {}
+    for o in orders:
+        if o["order_number"] is not None:
+            by_number.setdefault(o["order_number"], o)
+            stored.setdefault(o["order_number"], (o["status"], o["payment_status"]))
+        pi = _get(o["payment_data"], "paymentIntentId")
+        if pi is not None:
+            by_intent.setdefault(pi, o)
+    events = []
+    for e in distinct_events(tables_dir, (succ, fail)):
+        doc = _json(e["event_data"])
+        if doc is None and e["event_data"].strip() != "null":
+            continue
+        number = as_text(_get(doc, "data", "object", "metadata", "order_number")) or None
+        key = None
+        if number is not None and number in by_number:
+            key = number
+        elif e["event_type"] == succ and as_text(_get(doc, "data", "object", "id")) in by_intent:
+            key = by_intent[as_text(_get(doc, "data", "object", "id"))]["order_number"] or number
+        else:
+            key = number
+        if key is not None:
+            events.append((key, e["event_type"], e["created"], e["event_id"]))
+    made = {}
+    for key, t, created, _ in events:
+        if t == succ and key not in stored:
+            made[key] = min(made.get(key, created), created)
+    last = {}
+    for key, t, created, eid in events:
+        if t == fail and key not in stored and (key not in made or created < made[key]):
+            continue
+        if key not in last or (created, eid) > last[key][0]:
+            last[key] = ((created, eid), t, eid)
+    keys = set(stored) | set(made)
+    out = []
+    for k in keys:
+        if k in last:
+            _, t, eid = last[k]
+            st, ps = ("processing", "paid") if t == succ else ("cancelled", "failed")
+        else:
+            (st, ps), eid = stored[k], None
+        out.append((k, st, ps, eid, k not in stored))
+    return sorted(out, key=repr)
+
+
+def mark_refunds(tables_dir):
+    orders = {o["id"] for o in table(tables_dir, "shop_orders")}
+    approved = {}
+    for ln in first_by(table(tables_dir, "order_lines"), lambda r: r["id"]).values():
+        if ln["return_status"] == "approved":
+            approved[ln["order_id"]] = approved.get(ln["order_id"], 0) + 1
+    out = []
+    for r in requests_of(tables_dir, "refund", ("request_id", "created_at", "order_id", "refund_id")):
+        found = r["order_id"] in orders
+        out.append((r["request_id"], r["order_id"], found, approved.get(r["order_id"], 0) if found else 0))
+    return sorted(out, key=repr)

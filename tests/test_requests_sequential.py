@@ -15,6 +15,9 @@ CASES = {
     "order_status_changes": (sequential.status_changes, ("request_id", "order_id", "old_status", "new_status",
                                                          "outcome", "notify", "tracking")),
     "audit_variants": (sequential.audit, ("store", "product_id", "problem", "repaired")),
+    "payment_state": (sequential.payment_state, ("order_number", "status", "payment_status", "last_event_id",
+                                                 "created")),
+    "mark_refunds": (sequential.mark_refunds, ("request_id", "order_id", "found", "lines_flagged")),
 }
 
 
