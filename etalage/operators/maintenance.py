@@ -383,3 +383,97 @@ def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str], own
     out = out.select(*target.columns)
     return out, ch.select(*keys, "seq", "op", "column", "outcome")
 
+
+
+# Reference SQL (DuckDB, over the raw tables) for the maintenance jobs.
+_CATALOG = "WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)"
+_ORDERED = """, ordered AS (SELECT DISTINCT
+    CASE WHEN product_id IS NOT NULL THEN 'main' WHEN corner_product_id IS NOT NULL THEN 'corner'
+         WHEN sneakers_product_id IS NOT NULL THEN 'sneakers' WHEN kids_product_id IS NOT NULL THEN 'kids' END AS store,
+    coalesce(product_id, corner_product_id, sneakers_product_id, kids_product_id) AS product_id FROM order_lines)"""
+_MEMBERS = """, members AS (SELECT DISTINCT c.store, c.product_id FROM catalog c, brands b WHERE b.id = 7 AND
+    (c.brand_id = b.id OR lower(regexp_replace(c.brand, '^\\s+|\\s+$', '', 'g'))
+                          = lower(regexp_replace(b.name, '^\\s+|\\s+$', '', 'g'))))"""
+
+ARCHIVE_SEASONAL_SQL = _CATALOG + """
+SELECT store, product_id, 'archived' AS stock_status, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS last_stock_update
+FROM catalog WHERE store = 'sneakers' AND stock_status = 'seasonal'
+  AND last_stock_update < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 6 MONTH
+"""
+
+PURGE_STALE_PRODUCTS_SQL = _CATALOG + _ORDERED + """
+SELECT c.store, c.product_id FROM catalog c
+WHERE c.active = false AND c.stock_status = 'archived'
+  AND (c.last_stock_update IS NULL OR c.last_stock_update < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 12 MONTH)
+  AND NOT EXISTS (SELECT 1 FROM ordered o WHERE o.store = c.store AND o.product_id = c.product_id)
+"""
+
+DELETION_PLAN_SQL = _CATALOG + _ORDERED + """
+, req AS (SELECT store, product_id FROM catalog
+          WHERE (store = 'corner' AND _actiontype IN ('delete', 'hardDelete')) OR (store = 'main' AND store_type = 'deleted'))
+SELECT r.store, r.product_id, o.product_id IS NOT NULL AS ordered,
+       CASE WHEN o.product_id IS NOT NULL AND r.store = 'main' THEN 'blocked'
+            WHEN o.product_id IS NOT NULL AND r.store = 'corner' THEN 'soft_delete' ELSE 'delete' END AS decision
+FROM req r LEFT JOIN ordered o ON o.store = r.store AND o.product_id = r.product_id
+"""
+
+CASCADE_DELETE_SQL = _CATALOG + """
+, roots AS (SELECT DISTINCT store, product_id FROM catalog WHERE brand_id = 7),
+  keyed AS (
+    SELECT 'products' AS t, store AS s, id AS p FROM products
+    UNION ALL SELECT 'product_variants', store, product_id FROM product_variants
+    UNION ALL SELECT 'order_lines',
+      CASE WHEN product_id IS NOT NULL THEN 'main' WHEN corner_product_id IS NOT NULL THEN 'corner'
+           WHEN sneakers_product_id IS NOT NULL THEN 'sneakers' WHEN kids_product_id IS NOT NULL THEN 'kids' END,
+      coalesce(product_id, corner_product_id, sneakers_product_id, kids_product_id) FROM order_lines
+    UNION ALL SELECT 'reviews', CASE WHEN is_corner_product THEN 'corner' ELSE 'main' END,
+      CASE WHEN is_corner_product THEN corner_product_id ELSE product_id END FROM reviews
+    UNION ALL SELECT 'favorites', CASE WHEN is_corner_product THEN 'corner' ELSE 'main' END, product_id FROM favorites)
+SELECT t AS table_name,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM roots r WHERE r.store = k.s AND r.product_id = k.p)) AS deleted,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM roots r WHERE r.store = k.s AND r.product_id = k.p)) AS remaining
+FROM keyed k GROUP BY t
+"""
+
+BULK_UPDATE_BRAND_SQL = _CATALOG + _MEMBERS + """
+SELECT c.store, c.product_id, c.featured AS featured_before, true AS featured
+FROM catalog c JOIN members m USING (store, product_id)
+"""
+
+REPRICE_SQL = _CATALOG + _MEMBERS + """
+, v AS (SELECT store, product_id, count(*) AS n FROM (SELECT DISTINCT ON (id) * FROM product_variants) GROUP BY ALL)
+SELECT c.store, c.product_id, c.price, CAST(round(c.price * 1.10, 2) AS DECIMAL(10,2)) AS new_price,
+       coalesce(v.n, 0) AS variant_rows
+FROM catalog c JOIN members m USING (store, product_id) LEFT JOIN v USING (store, product_id)
+"""
+
+SPLIT_CATALOG_SQL = _CATALOG + """
+, cand AS (SELECT product_id, store_type AS target_store FROM catalog
+           WHERE store = 'main' AND active AND store_type IN ('sneakers', 'kids')),
+  s AS (SELECT c.*, EXISTS (SELECT 1 FROM catalog x WHERE x.store = c.target_store AND x.product_id = c.product_id)
+               AS conflict FROM cand c)
+SELECT product_id, target_store, CASE WHEN conflict THEN 'conflict' ELSE 'moved' END AS status,
+       CASE WHEN conflict THEN 0 ELSE (SELECT count(*) FROM order_lines l WHERE l.product_id = s.product_id) END AS lines,
+       CASE WHEN conflict THEN 0 ELSE (SELECT count(*) FROM reviews r WHERE r.product_id = s.product_id
+                                       AND NOT coalesce(r.is_corner_product, false)) END AS reviews,
+       CASE WHEN conflict THEN 0 ELSE (SELECT count(*) FROM favorites f WHERE f.product_id = s.product_id
+                                       AND NOT coalesce(f.is_corner_product, false)) END AS favorites
+FROM s
+"""
+
+VERIFY_MIGRATION_SQL = SPLIT_CATALOG_SQL.replace(
+    "\nSELECT product_id, target_store, CASE", "\n, split AS (SELECT product_id, target_store, CASE", 1
+) + """)
+SELECT t.target_store, count(s.product_id) AS expected, count(s.product_id) FILTER (WHERE s.status = 'moved') AS moved,
+       coalesce(sum(s.lines + s.reviews + s.favorites) FILTER (WHERE s.status = 'moved'), 0) AS repointed,
+       coalesce(list_sort(list(s.product_id) FILTER (WHERE s.status <> 'moved')), []) AS missing_ids
+FROM (VALUES ('sneakers'), ('kids')) t(target_store) LEFT JOIN split s USING (target_store) GROUP BY t.target_store
+"""
+
+NORMALIZE_BRAND_ASSETS_SQL = """
+WITH c AS (SELECT id, replace(upper(regexp_replace(name, '^\\s+|\\s+$', '', 'g')), ' ', '_') AS clean FROM brands)
+SELECT id AS brand_id,
+       CASE WHEN clean <> '' THEN '/brands/' || clean || '_b.png' ELSE '/brands/placeholder.png' END AS logo_light,
+       CASE WHEN clean <> '' THEN '/brands/' || clean || '_w.png' ELSE '/brands/placeholder.png' END AS logo_dark
+FROM c
+"""

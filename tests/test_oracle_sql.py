@@ -5,13 +5,14 @@ the raw shop tables, what the job etalage.plans.jobs.NAME returns.
 """
 
 import importlib
+import os
 import pkgutil
 
 import pytest
 
 import etalage.operators
 from etalage.plans import jobs
-from tests.conftest import duck_over
+from tests.conftest import data_root, duck_over
 from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
 
@@ -30,8 +31,10 @@ def _cases():
 CASES = _cases()
 
 
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_reference_sql(spark, sf_mid, name, sql):
-    actual = rows_of_spark(getattr(jobs, name)(spark, sf_mid))
-    expected = rows_of_duck(duck_over(sf_mid), sql)
+def test_job_matches_reference_sql(spark, which, name, sql):
+    tables_dir = os.path.join(data_root(), which)
+    actual = rows_of_spark(getattr(jobs, name)(spark, tables_dir))
+    expected = rows_of_duck(duck_over(tables_dir), sql)
     assert_same_rows(actual, expected)
