@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from etalage.functions.columns import norm_name, one_row_key
+from etalage.functions.columns import norm_name
 from etalage.functions.ranking import add_positions, id_bucket
 
 # The shop's stores, in the order they are listed.
@@ -57,6 +57,14 @@ def filter_catalog(catalog: DataFrame, category_id: int | None = 3, brand_id: in
                    max_price: str | float | None = "150.00", featured: bool | None = None,
                    store_type: str | None = None) -> DataFrame:
     """Active products matching every given filter; a None filter is skipped."""
+    return catalog.filter(filter_catalog_condition(category_id, brand_id, brand, min_price, max_price,
+                                                   featured, store_type))
+
+
+def filter_catalog_condition(category_id: int | None = 3, brand_id: int | None = None,
+                             brand: str | None = None, min_price: str | float | None = "50.00",
+                             max_price: str | float | None = "150.00", featured: bool | None = None,
+                             store_type: str | None = None) -> Column:
     cond = F.col("active") == F.lit(True)
     if category_id is not None:
         cond &= F.col("category_id") == F.lit(category_id)
@@ -72,7 +80,7 @@ def filter_catalog(catalog: DataFrame, category_id: int | None = 3, brand_id: in
         cond &= F.col("featured") == F.lit(featured)
     if store_type is not None:
         cond &= F.col("store_type") == F.lit(store_type)
-    return catalog.filter(cond)
+    return cond
 
 
 def contains_ignore_case(col: Column, term: str) -> Column:
@@ -118,11 +126,14 @@ def _with_totals(page: DataFrame, candidates: DataFrame, size: int) -> DataFrame
             .drop("_one"))
 
 
+def browse_condition() -> Column:
+    return ((F.col("active") == F.lit(True))
+            & (((F.col("store") == "main") & (F.col("store_type") == "adult"))
+               | F.col("store").isin("sneakers", "kids")))
+
+
 def browse_candidates(catalog: DataFrame) -> DataFrame:
-    return catalog.filter(
-        (F.col("active") == F.lit(True))
-        & (((F.col("store") == "main") & (F.col("store_type") == "adult"))
-           | F.col("store").isin("sneakers", "kids")))
+    return catalog.filter(browse_condition())
 
 
 def browse_catalog(catalog: DataFrame, sort: str = "price", page: int = 2,

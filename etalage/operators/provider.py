@@ -16,10 +16,15 @@ from etalage.operators.variants import explode_variants
 FEED_IMAGE_LIMIT = 8
 
 
+def feed_condition():
+    """Products the provider sells: active corner products and priced main products."""
+    return (((F.col("store") == "corner") & (F.col("active") == F.lit(True)))
+            | ((F.col("store") == "main") & (F.col("price") > 0)))
+
+
 def provider_feed(catalog: DataFrame, brands: DataFrame, categories: DataFrame) -> DataFrame:
     """Active corner products and priced main products, keyed '<store>_<id>'."""
-    rows = catalog.filter(((F.col("store") == "corner") & (F.col("active") == F.lit(True)))
-                          | ((F.col("store") == "main") & (F.col("price") > 0)))
+    rows = catalog.filter(feed_condition())
     b = brands.select(F.col("id").alias("brand_id"), F.col("name").alias("_brand_name"))
     c = categories.select(F.col("id").alias("category_id"), F.col("name").alias("_category"))
     j = rows.join(b, "brand_id", "left").join(c, "category_id", "left")

@@ -24,8 +24,15 @@ from etalage.sources import files
 from etalage.sources.tables import SHOP_TABLES, ShopTables
 
 
-def _catalog(t: ShopTables) -> DataFrame:
-    return cat.unify_catalog(t.products)
+def _catalog(t: ShopTables, where=None) -> DataFrame:
+    """The unified catalog, optionally limited to rows matching `where`.
+
+    Repeated (store, id) rows are exact copies, so filtering the raw rows
+    before they are collapsed gives the same rows, and lets the filter reach
+    the Parquet scan and shrink the shuffle of the collapse.
+    """
+    products = t.products if where is None else t.products.filter(where)
+    return cat.unify_catalog(products)
 
 
 # ---- catalog -------------------------------------------------------------
@@ -40,12 +47,12 @@ def unify_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return cat.live_catalog(_catalog(t)).select("store", "product_id", "name", "store_type")
+    return cat.live_catalog(_catalog(t, cat.live_filter())).select("store", "product_id", "name", "store_type")
 
 
 def filter_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return cat.filter_catalog(_catalog(t)).select("store", "product_id", "name", "price")
+    return cat.filter_catalog(_catalog(t, cat.filter_catalog_condition())).select("store", "product_id", "name", "price")
 
 
 def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,12 +67,12 @@ def filter_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def browse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return cat.browse_catalog(_catalog(t))
+    return cat.browse_catalog(_catalog(t, cat.browse_condition()))
 
 
 def paginate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return cat.paginate_catalog(_catalog(t))
+    return cat.paginate_catalog(_catalog(t, cat.live_filter()))
 
 
 def sitemap_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,11 +96,11 @@ def resolve_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.store_stats(_catalog(ShopTables(spark, tables_dir)))
+    return cat.store_stats(_catalog(ShopTables(spark, tables_dir), F.col("store").isin("main", "sneakers", "kids")))
 
 
 def store_type_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cat.store_type_stats(_catalog(ShopTables(spark, tables_dir)))
+    return cat.store_type_stats(_catalog(ShopTables(spark, tables_dir), cat.live_filter() & (F.col("store") == "main")))
 
 
 def catalog_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -450,7 +457,8 @@ def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- catalog maintenance -------------------------------------------------
 
 def archive_seasonal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mnt.archive_seasonal(_catalog(ShopTables(spark, tables_dir)))
+    return mnt.archive_seasonal(_catalog(ShopTables(spark, tables_dir),
+                                         (F.col("store") == "sneakers") & (F.col("stock_status") == "seasonal")))
 
 
 def purge_stale_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -545,7 +553,7 @@ def normalize_brand_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def provider_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return prov.provider_feed(_catalog(t), t.brands, t.categories).select(*prov.FEED_COLUMNS)
+    return prov.provider_feed(_catalog(t, prov.feed_condition()), t.brands, t.categories).select(*prov.FEED_COLUMNS)
 
 
 # ---- files and copies ----------------------------------------------------
@@ -576,6 +584,20 @@ def refresh_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.refresh_snapshot(spark, f"{new_output_path(spark, 'refresh_snapshot')}/snapshots", reports)
 
 
+def expire_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot the reports on three dates, then keep only those of the last 7 days."""
+    t = ShopTables(spark, tables_dir)
+    reports = {
+        "monthly_sales": lambda: rep.monthly_sales(t.shop_orders),
+        "customer_activity": lambda: rep.customer_activity(t.accounts, t.shop_orders),
+        "category_sales": lambda: rep.category_sales(t.categories, _catalog(t), t.order_lines),
+    }
+    root = new_output_path(spark, "expire_snapshots")
+    for day in ("2025-12-01 00:00:00", "2025-12-20 00:00:00", "2026-01-01 00:00:00"):
+        files.refresh_snapshot(spark, f"{root}/snapshots", reports, as_of=day)
+    return files.expire_snapshots(spark, f"{root}/snapshots", f"{root}/kept")
+
+
 # ---- whole jobs ----------------------------------------------------------
 
 def order_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
