@@ -16,7 +16,8 @@ from etalage.functions.columns import as_of_lit, strip_ws
 from etalage.functions.ranking import add_positions, id_bucket
 from etalage.operators.catalog import brand_membership
 from etalage.operators.orders import line_product_id, line_store
-from etalage.operators.variants import VARIANT_ROW_STORES, distinct_variant_rows, explode_variants
+from etalage.operators.variants import (EXPLODE_VARIANTS_SQL, VARIANT_ROW_STORES, distinct_variant_rows,
+                                        explode_variants)
 
 # Placeholder logo used when a brand name gives no usable file name.
 PLACEHOLDER_LOGO = "/brands/placeholder.png"
@@ -477,3 +478,29 @@ SELECT id AS brand_id,
        CASE WHEN clean <> '' THEN '/brands/' || clean || '_w.png' ELSE '/brands/placeholder.png' END AS logo_dark
 FROM c
 """
+
+VALIDATE_PRODUCTS_SQL = EXPLODE_VARIANTS_SQL.replace("\nSELECT store, product_id, CAST(pos AS INTEGER)",
+                                                     "\n, ex AS (SELECT store, product_id, CAST(pos AS INTEGER)", 1) + """),
+  badv AS (SELECT DISTINCT store, product_id FROM ex
+           WHERE size IS NULL OR size = '' OR color IS NULL OR color = '' OR stock IS NULL OR stock < 0),
+  r AS (SELECT c.store, c.product_id, list_filter([
+          CASE WHEN regexp_replace(c.name, '^\\s+|\\s+$', '', 'g') IS NULL
+                 OR regexp_replace(c.name, '^\\s+|\\s+$', '', 'g') = '' THEN 'name' END,
+          CASE WHEN c.old_price IS NOT NULL AND c.old_price <= c.price THEN 'old_price' END,
+          CASE WHEN coalesce(CASE WHEN c.store = 'main' THEN c.price < 0 ELSE c.price <= 0 END, true) THEN 'price' END,
+          CASE WHEN b.product_id IS NOT NULL THEN 'variants' END], lambda x: x IS NOT NULL) AS reasons
+        FROM catalog c LEFT JOIN badv b ON b.store = c.store AND b.product_id = c.product_id)
+SELECT store, product_id, list_sort(reasons) AS reasons FROM r WHERE len(reasons) > 0
+"""
+
+LIFECYCLE_CLEANUP_SQL = _CATALOG + _ORDERED + """
+, archived AS (SELECT store, product_id FROM catalog WHERE store = 'sneakers' AND stock_status = 'seasonal'
+               AND last_stock_update < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 6 MONTH),
+  purged AS (SELECT c.store, c.product_id FROM catalog c
+             WHERE c.active = false AND c.stock_status = 'archived'
+               AND (c.last_stock_update IS NULL
+                    OR c.last_stock_update < TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 12 MONTH)
+               AND NOT EXISTS (SELECT 1 FROM ordered o WHERE o.store = c.store AND o.product_id = c.product_id))
+SELECT store, product_id, 'archived' AS action FROM archived
+UNION ALL SELECT store, product_id, 'purged' FROM purged
+"""

@@ -486,3 +486,15 @@ SELECT order_id, status, subtotal_cents,
        CASE WHEN status = 'priced' THEN subtotal_cents + ship - disc END AS total_cents
 FROM sh
 """
+
+ORDERS_WITH_ITEMS_SQL = f"""
+WITH l AS (SELECT DISTINCT ON (id) * FROM order_lines),
+     i AS (SELECT order_id, list({{'id': id, 'store': {_LINE_STORE_SQL}, 'product_id': {_LINE_PID_SQL},
+                                  'product_name': product_name, 'quantity': quantity, 'price': price,
+                                  'return_status': return_status, 'return_quantity': return_quantity,
+                                  'is_refunded': is_refunded}} ORDER BY id) AS items
+           FROM l GROUP BY order_id)
+SELECT o.id AS order_id, o.order_number, CAST(coalesce(len(i.items), 0) AS INTEGER) AS item_count,
+       coalesce(i.items, []) AS items
+FROM shop_orders o LEFT JOIN i ON i.order_id = o.id
+"""

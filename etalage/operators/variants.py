@@ -274,3 +274,15 @@ SELECT store, product_id,
        list_transform(cdn_images, lambda x: regexp_replace(regexp_extract(x, '[^/]*$'), '\\.[^.]*$', '')) AS asset_ids
 FROM c
 """
+
+NEST_VARIANTS_SQL = EXPLODE_VARIANTS_SQL.replace("\nSELECT store, product_id, CAST(pos AS INTEGER)",
+                                                 "\n, ex AS (SELECT store, product_id, CAST(pos AS INTEGER)", 1) + """),
+  own AS (SELECT store, product_id, list({'size': size, 'color': color, 'stock': stock} ORDER BY pos) AS arr
+          FROM ex GROUP BY store, product_id),
+  vr AS (SELECT store, product_id, list({'size': taille, 'color': couleur, 'stock': stock} ORDER BY taille, couleur, id)
+           AS arr
+         FROM (SELECT DISTINCT ON (id) * FROM product_variants) WHERE active GROUP BY store, product_id)
+SELECT c.store, c.product_id, coalesce(vr.arr, own.arr, []) AS variants,
+       CASE WHEN vr.arr IS NOT NULL THEN true ELSE coalesce(len(own.arr), 0) > 0 END AS has_variants
+FROM catalog c LEFT JOIN vr USING (store, product_id) LEFT JOIN own USING (store, product_id)
+"""
