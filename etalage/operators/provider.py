@@ -131,3 +131,21 @@ def sync_summary(products: DataFrame, prices: DataFrame, coupon_changes: DataFra
              coupon_changes.select(F.lit("coupon").alias("object"), "action")]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.groupBy("object", "action").agg(F.count(F.lit(1)).alias("count"))
+
+
+# Reference SQL (DuckDB, over the raw tables) for the feed.
+PROVIDER_FEED_SQL = """
+WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)
+SELECT c.store || '_' || CAST(c.product_id AS VARCHAR) AS feed_key, c.store, c.product_id, c.name,
+       CAST(c.price * 100 AS BIGINT) AS price_cents,
+       CASE WHEN c.new THEN 'new' WHEN c.featured THEN 'featured'
+            WHEN c.store = 'corner' AND coalesce(c.old_price > c.price, false) THEN 'promotion'
+            WHEN c.store = 'corner' THEN 'corner' ELSE 'standard' END AS collection,
+       CASE WHEN c.image_url IS NOT NULL THEN [c.image_url] ELSE coalesce(c.images[1:8], []) END AS images,
+       map_from_entries(list_filter([{'key': 'store', 'value': c.store},
+                                     {'key': 'product_id', 'value': CAST(c.product_id AS VARCHAR)},
+                                     {'key': 'brand', 'value': coalesce(b.name, c.brand)},
+                                     {'key': 'category', 'value': g.name}], lambda e: e.value IS NOT NULL)) AS metadata
+FROM catalog c LEFT JOIN brands b ON b.id = c.brand_id LEFT JOIN categories g ON g.id = c.category_id
+WHERE (c.store = 'corner' AND c.active) OR (c.store = 'main' AND c.price > 0)
+"""

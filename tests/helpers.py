@@ -14,12 +14,12 @@ def _norm(v):
         return decimal.Decimal(v).quantize(decimal.Decimal("0.01")) if v == v else None
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple((k, _norm(x)) for k, x in sorted(v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
     return v
 
 
