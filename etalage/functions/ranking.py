@@ -34,7 +34,7 @@ def add_positions(df: DataFrame, order_cols: Sequence[Column], bucket: Column,
             .drop("_bucket", "_offset"))
 
 
-def time_bucket(ts: Column, seconds: int = 86400 * 7, descending: bool = False) -> Column:
+def time_bucket(ts: Column, seconds: int = 3600, descending: bool = False) -> Column:
     """Coarse time bucket of a timestamp, optionally reversed for newest-first orders."""
     b = F.floor(F.unix_seconds(ts) / F.lit(seconds))
     b = F.coalesce(b, F.lit(-(2 ** 40)))

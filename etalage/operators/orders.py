@@ -227,27 +227,36 @@ def _fk_violations(df: DataFrame, col: str, parent: DataFrame, parent_col: str,
 
 def check_constraints(orders: DataFrame, lines: DataFrame, reviews: DataFrame,
                       codes: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Rows breaking each rule of the shop tables; every rule listed, zeros kept."""
+    """Rows breaking each rule of the shop tables; every rule listed, zeros kept.
+
+    Row rules of one table are counted in a single pass over it; unique rules
+    group by the value, and foreign keys are anti-joins to the parent keys.
+    """
+    def bad(cond: Column) -> Column:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+
+    def stacked(df: DataFrame, table: str, rules: dict[str, Column]) -> DataFrame:
+        counts = df.agg(*[bad(c).cast("bigint").alias(n) for n, c in rules.items()])
+        pairs = ", ".join(f"'{n}', `{n}`" for n in rules)
+        return counts.selectExpr(f"'{table}' AS table_name", f"stack({len(rules)}, {pairs}) AS (rule, bad_rows)")
+
     def tag(df: DataFrame, table: str, rule: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "bad_rows")
 
-    def count_bad(df: DataFrame, cond: Column) -> DataFrame:
-        return df.agg(F.count_if(F.coalesce(cond, F.lit(False))).cast("bigint").alias("bad_rows"))
-
     parts = [
-        tag(count_bad(orders, ~F.col("status").isin(*ORDER_STATUSES)), "shop_orders", "status_enum"),
-        tag(count_bad(orders, ~F.col("payment_status").isin(*PAYMENT_STATUSES)), "shop_orders",
-            "payment_status_enum"),
-        tag(count_bad(orders, F.col("order_number").isNull()), "shop_orders", "order_number_not_null"),
+        stacked(orders, "shop_orders", {
+            "status_enum": ~F.col("status").isin(*ORDER_STATUSES),
+            "payment_status_enum": ~F.col("payment_status").isin(*PAYMENT_STATUSES),
+            "order_number_not_null": F.col("order_number").isNull()}),
         tag(_unique_violations(orders, "order_number"), "shop_orders", "order_number_unique"),
-        tag(count_bad(reviews, ~F.col("rating").between(1, 5)), "reviews", "rating_range"),
-        tag(count_bad(codes, ~F.col("type").isin("percentage", "fixed")), "discount_codes", "type_enum"),
+        stacked(reviews, "reviews", {"rating_range": ~F.col("rating").between(1, 5)}),
+        stacked(codes, "discount_codes", {"type_enum": ~F.col("type").isin("percentage", "fixed")}),
         tag(_unique_violations(codes, "code"), "discount_codes", "code_unique"),
-        tag(count_bad(lines, F.col("quantity") <= 0), "order_lines", "quantity_positive"),
+        stacked(lines, "order_lines", {"quantity_positive": F.col("quantity") <= 0}),
         tag(_fk_violations(lines, "order_id", orders, "id", nulls_ok=False), "order_lines", "order_id_fk"),
         tag(_fk_violations(products, "category_id", categories, "id", nulls_ok=True), "products",
             "category_id_fk"),
-        tag(count_bad(products, F.col("price") <= 0), "products", "price_positive"),
+        stacked(products, "products", {"price_positive": F.col("price") <= 0}),
     ]
     out = parts[0]
     for p in parts[1:]:
