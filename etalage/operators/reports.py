@@ -308,3 +308,40 @@ SELECT CAST(row_number() OVER (ORDER BY t.created_at DESC NULLS LAST, t.order_id
        t.order_id, t.order_number, a.username, t.total_amount, t.status, t.created_at
 FROM t LEFT JOIN accounts a ON a.id = t.user_id
 """
+
+
+def return_rates(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per product with order lines: units sold, units in approved and in pending
+    returns, and the approved share of units in percent (one decimal)."""
+    from etalage.operators.orders import resolved_lines
+    ln = resolved_lines(lines).filter(F.col("line_store").isNotNull())
+    per = ln.groupBy(F.col("line_store").alias("store"), F.col("line_product_id").alias("product_id")).agg(
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum(F.when(F.col("return_status") == "approved", F.col("return_quantity"))), F.lit(0))
+        .cast("bigint").alias("units_returned"),
+        F.coalesce(F.sum(F.when(F.col("return_status") == "requested", F.col("return_quantity"))), F.lit(0))
+        .cast("bigint").alias("units_pending"))
+    rate = F.when(F.col("units_sold") > 0, F.round(
+        F.col("units_returned").cast("decimal(20,0)") * F.lit(100) / F.col("units_sold").cast("decimal(20,0)"), 1))
+    return (per.join(catalog.select("store", "product_id", "name"), ["store", "product_id"], "left")
+            .select("store", "product_id", "name", "units_sold", "units_returned", "units_pending",
+                    rate.cast("decimal(5,1)").alias("return_rate")))
+
+
+RETURN_RATES_SQL = """
+WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products),
+     l AS (SELECT *, CASE WHEN product_id IS NOT NULL THEN 'main' WHEN corner_product_id IS NOT NULL THEN 'corner'
+                          WHEN sneakers_product_id IS NOT NULL THEN 'sneakers'
+                          WHEN kids_product_id IS NOT NULL THEN 'kids' END AS s,
+                     coalesce(product_id, corner_product_id, sneakers_product_id, kids_product_id) AS p
+           FROM (SELECT DISTINCT ON (id) * FROM order_lines)),
+     g AS (SELECT s AS store, p AS product_id, sum(quantity) AS units_sold,
+                  coalesce(sum(return_quantity) FILTER (WHERE return_status = 'approved'), 0) AS units_returned,
+                  coalesce(sum(return_quantity) FILTER (WHERE return_status = 'requested'), 0) AS units_pending
+           FROM l WHERE s IS NOT NULL GROUP BY ALL)
+SELECT g.store, g.product_id, c.name, CAST(units_sold AS BIGINT) AS units_sold,
+       CAST(units_returned AS BIGINT) AS units_returned, CAST(units_pending AS BIGINT) AS units_pending,
+       CASE WHEN units_sold > 0 THEN CAST(round(100.0 * units_returned / units_sold, 1) AS DECIMAL(5,1)) END
+         AS return_rate
+FROM g LEFT JOIN catalog c USING (store, product_id)
+"""

@@ -615,3 +615,17 @@ def variant_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     result, tables = sync_variants(_catalog(t), t.product_variants)
     persist_tables(spark, "variant_sync", tables)
     return result
+
+
+# ---- further shop reports ------------------------------------------------
+
+def stock_status_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products marked in or out of stock against what their variants hold."""
+    t = ShopTables(spark, tables_dir)
+    return inv.stock_status_drift(_catalog(t), t.product_variants)
+
+
+def return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per product."""
+    t = ShopTables(spark, tables_dir)
+    return rep.return_rates(t.order_lines, _catalog(t))
