@@ -504,3 +504,12 @@ LIFECYCLE_CLEANUP_SQL = _CATALOG + _ORDERED + """
 SELECT store, product_id, 'archived' AS action FROM archived
 UNION ALL SELECT store, product_id, 'purged' FROM purged
 """
+
+REPLACE_VARIANTS_SQL = EXPLODE_VARIANTS_SQL.replace("\nSELECT store, product_id, CAST(pos AS INTEGER)",
+                                                    "\n, ex AS (SELECT store, product_id, CAST(pos AS INTEGER)", 1) + """),
+  added AS (SELECT store, product_id, count(*) AS added FROM ex
+            WHERE store IN ('corner', 'sneakers', 'kids') GROUP BY ALL),
+  old AS (SELECT store, product_id, count(*) AS n FROM (SELECT DISTINCT ON (id) * FROM product_variants) GROUP BY ALL)
+SELECT a.store, a.product_id, coalesce(o.n, 0) AS deactivated, a.added
+FROM added a LEFT JOIN old o USING (store, product_id)
+"""

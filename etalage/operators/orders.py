@@ -507,3 +507,17 @@ SELECT o.id AS order_id, o.order_number, CAST(coalesce(len(i.items), 0) AS INTEG
        coalesce(i.items, []) AS items
 FROM shop_orders o LEFT JOIN i ON i.order_id = o.id
 """
+
+ORDER_REPAIR_SQL = """
+WITH a AS (SELECT email, min(id) AS uid FROM accounts GROUP BY email),
+     o AS (SELECT id, user_id, shipping_info, customer_info.address AS ca, payment_data.customerAddress AS pa,
+                  """ + _BEST_EMAIL_SQL + """ AS email,
+                  shipping_info IS NULL OR NOT coalesce(shipping_info.hasAddress, false)
+                    OR NOT coalesce(shipping_info.isValid, false) AS needs
+           FROM shop_orders)
+SELECT o.id AS order_id, CASE WHEN o.user_id IS NULL THEN a.uid ELSE o.user_id END AS user_id,
+       CASE WHEN NOT o.needs THEN 'original'
+            WHEN """ + _COMPLETE.format(a="o.ca") + """ THEN 'customer_info'
+            WHEN """ + _COMPLETE.format(a="o.pa") + """ THEN 'payment_data' ELSE 'default' END AS address_source
+FROM o LEFT JOIN a ON a.email = o.email AND o.user_id IS NULL
+"""
