@@ -52,3 +52,51 @@ def test_hot_variant_split_equals_sequential(spark, monkeypatch):
     expected, _ = sequential.allocate(tables_dir)
     got = {r["order_id"]: (r["outcome"], r["amount"]) for r in jobs.allocate_orders(spark, tables_dir).collect()}
     assert got == expected
+
+
+def test_stock_movements_hot_split_equal_sequential(spark, monkeypatch):
+    """The bucketed level computation used for hot variants gives the same levels."""
+    from etalage.operators import inventory
+    monkeypatch.setattr(inventory, "HOT_VARIANT_ROWS", 0)
+    tables_dir = os.path.join(data_root(), "odd")
+    expected, _ = sequential.stock_movements(tables_dir)
+    got = sorted(((r["request_id"], r["outcome"], r["level_before"], r["level_after"])
+                  for r in jobs.apply_stock_movements(spark, tables_dir).collect()), key=repr)
+    assert got == expected
+
+
+def test_bucketed_levels_equal_a_plain_loop(spark):
+    """Random movements over many hours: bucketed levels equal a one-by-one walk."""
+    import datetime as dt
+    import random
+
+    from etalage.operators.inventory import stock_levels
+
+    rng = random.Random(5)
+    rows, expected = [], {}
+    t0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    for v in range(3):
+        opening = rng.randint(-3, 6)
+        level = opening
+        for i in range(120):
+            at = t0 + dt.timedelta(minutes=rng.randint(0, 60 * 30))
+            rows.append([v, at, i, opening, None, None, None])
+        rows_v = sorted([r for r in rows if r[0] == v], key=lambda r: (r[1], r[2]))
+        for r in rows_v:
+            kind = rng.random()
+            applied = kind > 0.1
+            is_set = 0.1 < kind < 0.2
+            delta = rng.randint(0, 8) if is_set else rng.randint(-6, 4)
+            r[4], r[5], r[6] = delta, is_set, applied
+            before = level
+            if applied:
+                level = delta if is_set else max(0, level + delta)
+            expected[(v, r[2])] = (before, level)
+    df = spark.createDataFrame(
+        [("main", 1, r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in rows],
+        "store string, product_id long, vkey long, at timestamp, seq long, opening int, delta int, "
+        "is_set boolean, applied boolean")
+    for split in (True, False):
+        got = {(r["vkey"], r["seq"]): (r["level_before"], r["level_after"])
+               for r in stock_levels(df, ("at", "seq"), split_hot=split).collect()}
+        assert got == expected
