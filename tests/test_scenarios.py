@@ -183,6 +183,7 @@ def test_cart_ids_and_variants(make):
 
 def test_orphan_email_is_not_retried(make):
     """The shipping email matches nobody but the payment email would: the order stays an orphan."""
+    # Made-up accounts and e-mail addresses for the test.
     accounts = make("accounts", [{"id": 1, "username": "a", "email": "known@example.test"}])
     orders = make("shop_orders", [order(1, 0, user_id=None,
                                         shipping_info={"email": "nobody@example.test"},
