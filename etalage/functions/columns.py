@@ -40,7 +40,3 @@ def cents(amount: Column) -> Column:
 def money(col: Column, precision: int = 20) -> Column:
     return col.cast(f"decimal({precision},2)")
 
-
-def one_row_key() -> Column:
-    """Constant join key used to attach a one-row total to every row."""
-    return F.lit(1).alias("_one")

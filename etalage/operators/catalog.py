@@ -119,11 +119,10 @@ def filter_by_variant(exploded: DataFrame, color: str | None = "noir", size: str
 
 
 def _with_totals(page: DataFrame, candidates: DataFrame, size: int) -> DataFrame:
-    totals = candidates.agg(F.count(F.lit(1)).alias("total_items")).withColumn(
-        "total_pages", F.ceil(F.col("total_items") / F.lit(size)).cast("bigint"))
-    return (page.withColumn("_one", F.lit(1))
-            .join(F.broadcast(totals.withColumn("_one", F.lit(1))), "_one")
-            .drop("_one"))
+    # The count is a one-row aggregate attached as a scalar subquery, not a join.
+    total = candidates.agg(F.count(F.lit(1))).scalar()
+    return (page.withColumn("total_items", total.cast("bigint"))
+            .withColumn("total_pages", F.ceil(F.col("total_items") / F.lit(size)).cast("bigint")))
 
 
 def browse_condition() -> Column:

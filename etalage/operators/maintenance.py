@@ -168,13 +168,13 @@ def replace_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str
     counts = (targets.join(old, ["store", "product_id"], "left").join(added, ["store", "product_id"])
               .select("store", "product_id", F.coalesce("_old", F.lit(0)).cast("bigint").alias("deactivated"),
                       F.col("added").cast("bigint")))
-    max_id = rows.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_max")).withColumn("_one", F.lit(1))
+    max_id = rows.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     store_rank = F.array_position(F.array(*[F.lit(s) for s in VARIANT_ROW_STORES]), F.col("store"))
     numbered = add_positions(exploded, [F.col("store"), F.col("product_id"), F.col("pos")],
                              store_rank * F.lit(1 << 40) + id_bucket(F.col("product_id")))
     now = as_of_lit(as_of)
-    fresh = (numbered.withColumn("_one", F.lit(1)).join(F.broadcast(max_id), "_one")
-             .select((F.col("_max") + F.col("position")).alias("id"), "store", "product_id",
+    fresh = (numbered
+             .select((max_id + F.col("position")).alias("id"), "store", "product_id",
                      F.col("size").alias("taille"), F.col("color").alias("couleur"), "stock",
                      F.lit(None).cast("decimal(10,2)").alias("price"), F.lit(True).alias("active"),
                      now.alias("created_at"), now.alias("updated_at")))

@@ -14,20 +14,15 @@ from pyspark.sql.window import Window
 from etalage.functions.columns import as_of_lit, money
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(1))
-
-
 def dashboard_totals(orders: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row: orders, distinct main-store products, accounts and revenue."""
     o = orders.agg(F.count(F.lit(1)).alias("order_count"),
                    F.coalesce(F.sum("total_amount"), F.lit(0)).alias("revenue"))
-    p = (products.filter(F.col("store") == "main")
-         .agg(F.count_distinct("id").alias("product_count")))
-    u = accounts.agg(F.count(F.lit(1)).alias("user_count"))
-    return (_one(o).join(_one(p), "_one").join(_one(u), "_one")
-            .select(F.col("order_count").cast("bigint"), F.col("product_count").cast("bigint"),
-                    F.col("user_count").cast("bigint"), money(F.col("revenue")).alias("revenue")))
+    # The other two totals are one-row aggregates, attached as scalar subqueries.
+    products_main = (products.filter(F.col("store") == "main").agg(F.count_distinct("id")).scalar())
+    users = accounts.agg(F.count(F.lit(1))).scalar()
+    return o.select(F.col("order_count").cast("bigint"), products_main.cast("bigint").alias("product_count"),
+                    users.cast("bigint").alias("user_count"), money(F.col("revenue")).alias("revenue"))
 
 
 DASHBOARD_TOTALS_SQL = """
