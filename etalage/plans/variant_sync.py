@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 
 from etalage.functions.columns import as_of_lit
 from etalage.functions.ranking import add_positions, id_bucket
+from etalage.session import checkpoint_dir
 from etalage.operators.variants import (VARIANT_ROW_STORES, audit_variants, distinct_variant_rows,
                                         explode_variants, nest_variants, repair_variants)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def sync_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str | None = None
                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Returns (per product: has_variants and variant count, written tables)."""
     audit = audit_variants(catalog)
-    repaired = repair_variants(catalog)
+    # Both are read by several later steps and written out; compute them once.
+    repaired = _stored(repair_variants(catalog))
     exploded = explode_variants(repaired)
     rows = distinct_variant_rows(product_variants)
     active = rows.filter(F.col("active") == F.lit(True))
@@ -34,7 +41,7 @@ def sync_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str |
                      F.col("size").alias("taille"), F.col("color").alias("couleur"), "stock",
                      F.lit(None).cast("decimal(10,2)").alias("price"), F.lit(True).alias("active"),
                      now.alias("created_at"), now.alias("updated_at")))
-    new_rows = rows.select(*product_variants.columns).unionByName(fresh.select(*product_variants.columns))
+    new_rows = _stored(rows.select(*product_variants.columns).unionByName(fresh.select(*product_variants.columns)))
     nested = nest_variants(repaired, new_rows)
     active_counts = (new_rows.filter(F.col("active") == F.lit(True)).groupBy("store", "product_id")
                      .agg(F.count(F.lit(1)).alias("_rows")))
