@@ -18,8 +18,9 @@ from tests.helpers import assert_same_rows, rows_of_duck, rows_of_spark
 
 def _cases():
     out = []
-    for info in pkgutil.iter_modules(etalage.operators.__path__):
-        mod = importlib.import_module(f"etalage.operators.{info.name}")
+    modules = [f"etalage.operators.{info.name}" for info in pkgutil.iter_modules(etalage.operators.__path__)]
+    for mod_name in modules + ["etalage.sources.files"]:
+        mod = importlib.import_module(mod_name)
         for attr in dir(mod):
             if attr.endswith("_SQL") and attr.isupper():
                 name = attr[:-4].lower()
