@@ -29,6 +29,8 @@ class ShopTables:
     """Lazily opened shop tables under one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        # Shop timestamps are UTC and reports bucket them by UTC day and month.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.tables_dir = tables_dir
 
