@@ -15,7 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage.llm import byte_bpe, fingerprints, language_id, quality, sharding, token_files
+from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, quality, repeated_passages, sharding,
+                         token_files)
 from etalage.llm.packaging import share_package
 from etalage.session import new_output_path
 
@@ -91,3 +92,19 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (documents.select("doc_id", (_fold(4) == 2).alias("held_out"),
                              language_id.predict_language(samples, F.col("text")).alias("p"))
             .select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document keeps once passages of 50 words from earlier documents are removed."""
+    return (repeated_passages.remove_repeated(_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in a passage of a benchmark item, and the items they come from."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.mark_passages(documents, _table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", "passages.n_words", F.size("passages.hits").cast("bigint").alias("n_hit"),
+                        F.size("passages.items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+                        (F.size("passages.hits") > 0).alias("contaminated"))
