@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, quality, repeated_passages, sharding,
-                         token_files)
+from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, near_duplicates, quality,
+                         repeated_passages, sharding, token_files)
 from etalage.llm.packaging import share_package
 from etalage.session import new_output_path
 
@@ -108,3 +108,10 @@ def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.size("passages.items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
                         (F.size("passages.hits") > 0).alias("contaminated"))
+
+
+def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to, and its links to other texts."""
+    documents = _table(spark, tables_dir, "documents")
+    return (documents.select("doc_id").join(near_duplicates.join_similar(documents), "doc_id", "left")
+            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
