@@ -15,8 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, near_duplicates, quality,
-                         repeated_passages, sharding, token_files)
+from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, line_dedup, near_duplicates,
+                         quality, repeated_passages, sharding, token_files)
 from etalage.llm.packaging import share_package
 from etalage.session import new_output_path
 
@@ -33,7 +33,7 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def _tokenizer_file(name: str) -> str:
+def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -63,7 +63,7 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and what they decode to, as digests."""
-    vocabulary = byte_bpe.read_vocabulary(_tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(vocabulary, F.col("text")).alias("ids"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
@@ -79,7 +79,7 @@ def _ids_crc32(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def write_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of the whole corpus, read back: each document's place, length and checksum."""
     path = new_output_path(spark, "token_files")
-    with open(_tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
         token_files.write_tokens(_table(spark, tables_dir, "documents"), file.read(), 2, path)
     return token_files.read_tokens(spark, path).select("doc_id", "start", "n_tokens",
                                                        _ids_crc32("ids").alias("ids_crc32"))
@@ -115,3 +115,11 @@ def join_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _table(spark, tables_dir, "documents")
     return (documents.select("doc_id").join(near_duplicates.join_similar(documents), "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")))
+
+
+def join_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many repeat an earlier line, and their links to other lines."""
+    documents = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    counts = line_dedup.find_repeated_lines(documents).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("repeated").alias("n_repeated"), F.sum("n_links").alias("n_links"))
+    return documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_lines", "n_repeated", "n_links"])
