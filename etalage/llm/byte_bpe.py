@@ -25,24 +25,33 @@ from pyspark.sql import functions as F
 
 # How text is cut before encoding, as the published vocabularies expect it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1 << 19
-TEXTS_AT_ONCE = 2000
+CACHED_PIECES = 1 << 18
+TEXTS_AT_ONCE = 1000
 _WHITE_RUN = re.compile(r"\s\s")
 
 
+def _by_id(ranks: dict[bytes, int]) -> list[bytes]:
+    tokens = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token
+    return tokens
+
+
+def _joined(tokens: list[bytes], packed: bytes) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
+
 class BytePairEncoder:
     """Encodes pieces and texts by the ranks of a vocabulary ({token bytes: id})."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.token_bytes = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            self.token_bytes[rank] = token
+        self.token_bytes = _by_id(ranks)
         self.split = regex.compile(pattern).findall
         self.scan = regex.compile(pattern)
         self._stands: dict[int, bool] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, float]]] = {}
-        self._apart: dict[tuple[int, int], bool] = {}
+        self._apart: dict[int, bool] = {}
         self._pieces: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         # Tokens read backwards: a step table from (node, byte) to node, and the token ending at each node.
@@ -122,9 +131,8 @@ class BytePairEncoder:
             for at, token in reversed(ending):
                 if not at:
                     fits = self._is_own_encoding(token)
-                elif (fits := apart.get((last[at - 1], token))) is None:
-                    fits = self._is_own_encoding(token) and self._stay_apart(last[at - 1], token)
-                    apart[last[at - 1], token] = fits
+                elif (fits := apart.get(pair := last[at - 1] << 32 | token)) is None:
+                    fits = apart[pair] = self._is_own_encoding(token) and self._stay_apart(last[at - 1], token)
                 if fits:
                     last.append(token)
                     break
@@ -180,7 +188,7 @@ class BytePairEncoder:
                 b"".join([*map(piece, heads[i]), *map(word.__getitem__, w[1:])]) for i, w in enumerate(words)]
 
     def decode(self, packed: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+        return _joined(self.token_bytes, packed)
 
 
 class EditableText:
@@ -250,6 +258,11 @@ def _encoder(data: bytes) -> BytePairEncoder:
     return BytePairEncoder(parse_ranks(data))
 
 
+@lru_cache(maxsize=2)
+def _token_bytes(data: bytes) -> list[bytes]:
+    return _by_id(parse_ranks(data))
+
+
 def read_vocabulary(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -275,9 +288,9 @@ def decode(vocabulary: bytes, packed: Column) -> Column:
     """Bytes behind packed ids; null ids give no bytes."""
     @F.pandas_udf("binary")
     def plain(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = _encoder(vocabulary)
+        tokens = _token_bytes(vocabulary)
         for part in ids:
-            yield pd.Series([encoder.decode(i or b"") for i in part], dtype=object)
+            yield pd.Series([_joined(tokens, i or b"") for i in part], dtype=object)
 
     return plain(packed)
 
