@@ -131,7 +131,8 @@ def join_similar(documents: DataFrame, similarity: float = SIMILARITY, size: int
     pairs = stored(map_with_next(places, ["node", "rest", "doc_id"], neighbours, "a bigint, b bigint", "neighbours")
                    .distinct(), "candidate_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"])
+    # The ids grow with the corpus, so they are merged, never broadcast.
+    sets = stored(texts.join(wanted.hint("merge"), "doc_id").dropDuplicates(["doc_id"])
                   .select("doc_id", _shingle_bytes(size)("text").alias("found")), "shingle_sets")
     links = stored(pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("found").alias("x")), "a")
                    .join(sets.select(F.col("doc_id").alias("b"), F.col("found").alias("y")), "b")
