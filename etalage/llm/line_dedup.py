@@ -10,6 +10,7 @@ computed on a narrow band around the diagonal with one bit per cell.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,17 +87,42 @@ def _segment_keys(line: str, length: str, edits: int) -> tuple[Column, Column]:
     return F.array(*index), F.array(*lookups)
 
 
+def _letter_parities(line: str) -> int:
+    """One bit per class of bytes: whether their number is odd. An edit of one character changes few of them."""
+    odd = np.bincount(np.frombuffer(line.encode("utf-32-le", "replace"), "<u4") & 63, minlength=64) & 1
+    return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
+
+
 def similar_lines(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Pairs (a, b), a < b, of line ids within `edits` edits, from (line_id, line) rows; ids may repeat."""
+    """Pairs (a, b), a < b, of line ids within `edits` edits, from (line_id, line) rows; ids may repeat.
+
+    First, each line only learns whether it meets any other line in a segment. The
+    few that do are paired up, unless their letters already show more edits.
+    """
     long = lines.where(F.char_length("line") >= shortest).withColumn("_length", F.char_length("line"))
     index, lookups = _segment_keys("line", "_length", edits)
-    indexed = long.select("line_id", F.explode(index).alias("key")).distinct()
-    asked = long.select(F.col("line_id").alias("other"), F.explode(F.array_distinct(lookups)).alias("key")).distinct()
-    met = indexed.join(asked, "key").where("line_id <> other")
-    pairs = stored(met.select(F.least("line_id", "other").alias("a"), F.greatest("line_id", "other").alias("b")).distinct(),
-                   "candidate_lines")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
-    texts = stored(long.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"]), "candidate_texts")
+    indexed = long.select("line_id", F.explode(index).alias("key"))
+    asked = long.select("line_id", F.explode(F.array_distinct(lookups)).alias("key"))
+
+    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
+        others = others.withColumnRenamed("line_id", "other").hint("merge")
+        return some.join(others, (some["key"] == others["key"]) & (some["line_id"] != others["other"]), "left_semi")
+
+    met = stored(meeting(indexed, asked).withColumn("asks", F.lit(False))
+                 .unionByName(meeting(asked, indexed).withColumn("asks", F.lit(True))).distinct(), "meeting_lines")
+
+    @F.pandas_udf("bigint")
+    def parities(part: pd.Series) -> pd.Series:
+        return pd.Series([_letter_parities(x) for x in part], dtype="int64")
+
+    # The ids grow with the corpus, so they are merged, never broadcast.
+    texts = stored(long.select("line_id", "line").join(met.select("line_id").distinct().hint("merge"), "line_id")
+                   .dropDuplicates(["line_id"]).withColumn("parities", parities("line")), "meeting_texts")
+    met = met.join(texts.select("line_id", "parities"), "line_id")
+    x = met.where("NOT asks").select("key", F.col("line_id").alias("a"), F.col("parities").alias("p"))
+    y = met.where("asks").select("key", F.col("line_id").alias("b"), F.col("parities").alias("q"))
+    pairs = (x.join(y, (x["key"] == y["key"]) & (x["a"] != y["b"]) & (F.bit_count(x["p"].bitwiseXOR(y["q"])) <= 2 * edits))
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     @F.pandas_udf("boolean")
     def close(x: pd.Series, y: pd.Series) -> pd.Series:
