@@ -108,8 +108,9 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
         others = others.withColumnRenamed("line_id", "other").hint("merge")
         return some.join(others, (some["key"] == others["key"]) & (some["line_id"] != others["other"]), "left_semi")
 
-    met = stored(meeting(indexed, asked).withColumn("asks", F.lit(False))
-                 .unionByName(meeting(asked, indexed).withColumn("asks", F.lit(True))).distinct(), "meeting_lines")
+    asking = stored(meeting(asked, indexed).distinct(), "asking_lines")
+    met = stored(asking.withColumn("asks", F.lit(True))
+                 .unionByName(meeting(indexed, asking).withColumn("asks", F.lit(False))).distinct(), "meeting_lines")
 
     @F.pandas_udf("bigint")
     def parities(part: pd.Series) -> pd.Series:
