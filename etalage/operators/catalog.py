@@ -226,7 +226,7 @@ def resolve_products(refs: DataFrame, catalog: DataFrame,
     joined = refs.join(holders, refs["product_id"] == holders["_pid"], "left")
     resolved = joined.groupBy("hint", "product_id").agg(
         F.bool_or(F.col("_store") == F.col("hint")).alias("_hint_ok"),
-        F.min_by(F.col("_store"), F.when(F.col("_store").isNotNull(), rank)).alias("_first"))
+        F.min_by(F.col("_store"), F.when(rank > 0, rank)).alias("_first"))
     return resolved.select(
         "hint", "product_id",
         F.when(F.coalesce(F.col("_hint_ok"), F.lit(False)), F.col("hint"))

@@ -303,15 +303,15 @@ def expand_products(templates: DataFrame, catalog: DataFrame, brands: DataFrame)
     variants, a new id after the store's largest, and a generated reference.
 
     templates: store, product_id (the template), copies (how many to make).
-    The reference is the brand's first three letters, a number hashed from the
-    template key, and the copy index.
+    The reference is the brand's first three letters, the template's product id
+    and the copy index.
     """
     t = templates.join(catalog, ["store", "product_id"])
     bname = brands.select(F.col("id").alias("brand_id"), F.col("name").alias("_bname"))
     t = t.join(bname, "brand_id", "left")
     prefix = F.upper(F.substring(F.regexp_replace(F.coalesce("_bname", "brand", F.lit("XXX")),
                                                   r"[^A-Za-z]", ""), 1, 3))
-    number = F.lpad((F.abs(F.xxhash64("store", "product_id")) % F.lit(100000)).cast("string"), 5, "0")
+    number = F.format_string("%05d", "template_id")
     copies = t.withColumn("copy_index", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     maxes = catalog.groupBy("store").agg(F.max("product_id").alias("_max"))
     numbered = add_positions(copies, [F.col("product_id"), F.col("copy_index")],

@@ -71,6 +71,21 @@ def nest_variants(catalog: DataFrame, product_variants: DataFrame) -> DataFrame:
         .otherwise(F.size("_own") > 0).alias("has_variants"))
 
 
+def with_nested_variants(catalog: DataFrame, nested: DataFrame, product_variants: DataFrame) -> DataFrame:
+    """catalog with the nested arrays as JSON, nulls written out, and has_variants.
+
+    Products without active variant rows keep their own JSON, with colour labels
+    and whatever else it holds, unless it is not an array.
+    """
+    has_rows = (distinct_variant_rows(product_variants, active_only=True).select("store", "product_id").distinct()
+                .withColumn("_has_rows", F.lit(True)))
+    arrays = nested.select("store", "product_id", "has_variants",
+                           F.to_json("variants", {"ignoreNullFields": "false"}).alias("_json"))
+    own = F.col("_has_rows").isNull() & variant_elements(F.col("variants")).isNotNull()
+    return (catalog.drop("has_variants").join(arrays, ["store", "product_id"]).join(has_rows, ["store", "product_id"], "left")
+            .withColumn("variants", F.when(own, F.col("variants")).otherwise(F.col("_json"))).drop("_json", "_has_rows"))
+
+
 def variant_stats(catalog: DataFrame, product_variants: DataFrame) -> DataFrame:
     """One row: products, products with variant rows, variant rows and their ratio."""
     products = catalog.filter(F.col("store").isin(*VARIANT_ROW_STORES)).select("store", "product_id")
@@ -208,8 +223,11 @@ def edit_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
               .select("store", "product_id",
                       F.transform("_arr", lambda e: F.struct(e["size"].alias("size"), e["color"].alias("color"),
                                                              e["stock"].alias("stock"))).alias("variants")))
-    touched = edits.select("store", "product_id").distinct()
-    return edited.join(touched, ["store", "product_id"], "left_semi")
+    touched = (edits.select("store", "product_id").distinct()
+               .join(catalog.select("store", "product_id"), ["store", "product_id"], "left_semi"))
+    nothing = F.array().cast(NESTED_VARIANT_TYPE)       # all variants removed
+    return (touched.join(edited, ["store", "product_id"], "left")
+            .withColumn("variants", F.coalesce(F.col("variants").cast(NESTED_VARIANT_TYPE), nothing)))
 
 
 # Reference SQL (DuckDB, over the raw tables) for the variant jobs.

@@ -126,8 +126,7 @@ def explode_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nest_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     nested = var.nest_variants(_catalog(t), t.product_variants)
-    updated = (_catalog(t).drop("variants")
-               .join(nested.withColumn("variants", F.to_json("variants")), ["store", "product_id"]))
+    updated = var.with_nested_variants(_catalog(t), nested, t.product_variants)
     persist_table(spark, updated, "nest_variants", "catalog", partition_by=["store"])
     return nested
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from etalage.functions.columns import as_of_lit
 from etalage.functions.ranking import add_positions, id_bucket
 from etalage.session import checkpoint_dir
-from etalage.operators.variants import (VARIANT_ROW_STORES, audit_variants, distinct_variant_rows,
+from etalage.operators.variants import (VARIANT_ROW_STORES, with_nested_variants, audit_variants, distinct_variant_rows,
                                         explode_variants, nest_variants, repair_variants)
 
 
@@ -52,7 +52,5 @@ def sync_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str |
               .select("store", "product_id", "has_variants",
                       F.when(F.col("store") == "main", F.coalesce("_elems", F.lit(0)))
                       .otherwise(F.coalesce("_rows", F.lit(0))).cast("bigint").alias("variant_count")))
-    new_catalog = (repaired.drop("variants")
-                   .join(nested.select("store", "product_id", F.to_json("variants").alias("variants"),
-                                       "has_variants"), ["store", "product_id"]))
+    new_catalog = with_nested_variants(repaired, nested, new_rows)
     return result, {"catalog": new_catalog, "product_variants": new_rows, "audit": audit}
