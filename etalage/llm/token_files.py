@@ -87,11 +87,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids of a folder that write_tokens made.
 
     start counts the ids of all documents before. It needs the lengths only, one
-    sum per file, so reading it for some documents leaves other ids unread.
+    sum per file, so reading it for some documents leaves other ids unread. The
+    sums, one row per file, are broadcast, so that the ids stay where they are read.
     """
     rows = spark.read.parquet(path)
     sums = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)     # one row per file
     offsets = sums.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    return rows.join(offsets, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
+    return rows.join(F.broadcast(offsets), "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
                                              "n_tokens", "ids")
