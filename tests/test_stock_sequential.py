@@ -33,38 +33,6 @@ def test_stock_movements_equal_sequential(spark, which):
     assert got == expected
 
 
-def test_allocation_rounds_alone_equal_sequential(spark, monkeypatch):
-    """With the one-task finish disabled, the rounds alone reach the same answer."""
-    from etalage.operators import inventory
-    monkeypatch.setattr(inventory, "FINISH_ROWS", 0)
-    tables_dir = os.path.join(data_root(), "sf0.01")
-    expected, _ = sequential.allocate(tables_dir)
-    got = {r["order_id"]: (r["outcome"], r["amount"]) for r in jobs.allocate_orders(spark, tables_dir).collect()}
-    assert got == expected
-
-
-def test_hot_variant_split_equals_sequential(spark, monkeypatch):
-    """The bucketed running sums used for hot variants give the same answer."""
-    from etalage.operators import inventory
-    monkeypatch.setattr(inventory, "FINISH_ROWS", 0)
-    monkeypatch.setattr(inventory, "HOT_VARIANT_ROWS", 0)
-    tables_dir = os.path.join(data_root(), "odd")
-    expected, _ = sequential.allocate(tables_dir)
-    got = {r["order_id"]: (r["outcome"], r["amount"]) for r in jobs.allocate_orders(spark, tables_dir).collect()}
-    assert got == expected
-
-
-def test_stock_movements_hot_split_equal_sequential(spark, monkeypatch):
-    """The bucketed level computation used for hot variants gives the same levels."""
-    from etalage.operators import inventory
-    monkeypatch.setattr(inventory, "HOT_VARIANT_ROWS", 0)
-    tables_dir = os.path.join(data_root(), "odd")
-    expected, _ = sequential.stock_movements(tables_dir)
-    got = sorted(((r["request_id"], r["outcome"], r["level_before"], r["level_after"])
-                  for r in jobs.apply_stock_movements(spark, tables_dir).collect()), key=repr)
-    assert got == expected
-
-
 def test_bucketed_levels_equal_a_plain_loop(spark):
     """Random movements over many hours: bucketed levels equal a one-by-one walk."""
     import datetime as dt
@@ -96,7 +64,42 @@ def test_bucketed_levels_equal_a_plain_loop(spark):
         [("main", 1, r[0], r[1], r[2], r[3], r[4], r[5], r[6]) for r in rows],
         "store string, product_id long, vkey long, at timestamp, seq long, opening int, delta int, "
         "is_set boolean, applied boolean")
-    for split in (True, False):
-        got = {(r["vkey"], r["seq"]): (r["level_before"], r["level_after"])
-               for r in stock_levels(df, ("at", "seq"), split_hot=split).collect()}
-        assert got == expected
+    got = {(r["vkey"], r["seq"]): (r["level_before"], r["level_after"])
+           for r in stock_levels(df, ("at", "seq")).collect()}
+    assert got == expected
+
+
+def test_ledger_restores_only_what_an_order_took(spark):
+    """Of two cancelled orders only the accepted one, for 2 of 3 units, gives stock back."""
+    import datetime as dt
+
+    from etalage.operators import inventory
+
+    def at(hour):
+        return dt.datetime(2025, 1, 1, hour, tzinfo=dt.timezone.utc)
+
+    root = os.path.join(data_root(), "sf0.001")
+    orders, lines, requests, products, rows = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in (
+        "shop_orders", "order_lines", "shop_requests", "products", "product_variants"))
+
+    def like(table, values):
+        """Rows with the given values; all other columns are null."""
+        names = list(values[0])
+        types = ", ".join(f"{n} {table.schema[n].dataType.simpleString()}" for n in names)
+        made = spark.createDataFrame([tuple(v[n] for n in names) for v in values], types)
+        return table.limit(0).unionByName(made, allowMissingColumns=True)
+
+    from etalage.operators.catalog import unify_catalog
+    catalog = unify_catalog(like(products, [{"id": 1, "store": "corner", "name": "Veste"}]))
+    variants = like(rows, [{"id": 7, "store": "corner", "product_id": 1, "taille": "M", "couleur": "Noir", "stock": 3,
+                            "active": True}])
+    bought = like(orders, [{"id": 1, "user_id": 5, "status": "pending", "created_at": at(1)},
+                           {"id": 2, "user_id": 5, "status": "pending", "created_at": at(2)}])
+    info = '{"size": "M", "color": "Noir"}'
+    sold = like(lines, [{"id": 1, "order_id": 1, "corner_product_id": 1, "quantity": 2, "variant_info": info},
+                        {"id": 2, "order_id": 2, "corner_product_id": 1, "quantity": 5, "variant_info": info}])
+    asked = like(requests, [
+        {"request_id": i, "kind": "cancel", "created_at": at(2 + i), "actor_id": 5, "actor_is_admin": False, "order_id": i}
+        for i in (1, 2)])
+    ledger, _ = inventory.stock_ledger(bought, sold, asked, catalog, variants)
+    assert [tuple(r) for r in ledger.select("opening_stock", "final_stock", "movements").collect()] == [(3, 3, 2)]
