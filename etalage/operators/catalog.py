@@ -89,12 +89,13 @@ def contains_ignore_case(col: Column, term: str) -> Column:
     return F.coalesce(F.like(F.lower(col), pattern), F.lit(False))
 
 
+def search_condition(term: str = "veste") -> Column:
+    return contains_ignore_case(F.col("name"), term) | contains_ignore_case(F.col("description"), term)
+
+
 def search_catalog(catalog: DataFrame, term: str = "veste") -> DataFrame:
     """Products whose name or description contains term, ignoring case."""
-    in_name = contains_ignore_case(F.col("name"), term)
-    in_desc = contains_ignore_case(F.col("description"), term)
-    return (catalog.withColumn("in_name", in_name)
-            .filter(F.col("in_name") | in_desc))
+    return catalog.filter(search_condition(term)).withColumn("in_name", contains_ignore_case(F.col("name"), term))
 
 
 def filter_by_variant(exploded: DataFrame, color: str | None = "noir", size: str | None = "M",

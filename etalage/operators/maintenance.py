@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from etalage.functions.columns import as_of_lit, strip_ws
 from etalage.functions.ranking import add_positions, id_bucket
-from etalage.operators.catalog import brand_membership
+from etalage.operators.catalog import KNOWN_STORE_TYPES, brand_membership
 from etalage.operators.orders import line_product_id, line_store
 from etalage.operators.variants import (EXPLODE_VARIANTS_SQL, VARIANT_ROW_STORES, distinct_variant_rows,
                                         explode_variants)
@@ -189,6 +189,16 @@ def replace_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str
 SPLIT_TARGETS = ("sneakers", "kids")
 
 
+def split_candidates(catalog: DataFrame) -> DataFrame:
+    """Active main products labelled for another store, with target_store and status moved or conflict (id taken)."""
+    cands = catalog.filter((F.col("store") == "main") & (F.col("active") == F.lit(True))
+                           & F.col("store_type").isin(*SPLIT_TARGETS))
+    held = catalog.select(F.col("store").alias("target_store"), "product_id", F.lit(True).alias("_held"))
+    return (cands.withColumn("target_store", F.col("store_type"))
+            .join(held, ["target_store", "product_id"], "left")
+            .withColumn("status", F.when(F.col("_held"), F.lit("conflict")).otherwise(F.lit("moved"))))
+
+
 def split_catalog(catalog: DataFrame, lines: DataFrame, reviews: DataFrame, favorites: DataFrame
                   ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Move active main products labelled sneakers or kids to their own store.
@@ -196,12 +206,7 @@ def split_catalog(catalog: DataFrame, lines: DataFrame, reviews: DataFrame, favo
     Returns (one row per candidate, new tables: catalog, order_lines, reviews,
     favorites, lineage).
     """
-    cands = catalog.filter((F.col("store") == "main") & (F.col("active") == F.lit(True))
-                           & F.col("store_type").isin(*SPLIT_TARGETS))
-    held = catalog.select(F.col("store").alias("target_store"), "product_id", F.lit(True).alias("_held"))
-    c = (cands.withColumn("target_store", F.col("store_type"))
-         .join(held, ["target_store", "product_id"], "left")
-         .withColumn("status", F.when(F.col("_held"), F.lit("conflict")).otherwise(F.lit("moved"))))
+    c = split_candidates(catalog)
     moved = c.filter(F.col("status") == "moved").select("product_id", "target_store")
 
     def per_id(df: DataFrame, cond: Column, name: str) -> DataFrame:
@@ -245,6 +250,90 @@ def split_catalog(catalog: DataFrame, lines: DataFrame, reviews: DataFrame, favo
                     "favorites": repoint(favorites), "lineage": lineage}
 
 
+def split_variants(catalog: DataFrame, product_variants: DataFrame, as_of: str | None = None
+                   ) -> tuple[DataFrame, DataFrame]:
+    """Variant rows in the new store for products that the store split moves.
+
+    Main products keep their variants as JSON, the other stores as rows, so a moved
+    product has stock to sell only once it has rows. Returns (the new variants,
+    the variant rows table with them under ids after the largest one).
+    """
+    moved = (split_candidates(catalog).filter(F.col("status") == "moved")
+             .select(F.lit("main").alias("store"), "target_store", "product_id", "name", "price", "variants"))
+    elements = explode_variants(moved).join(moved.select("product_id", "target_store"), "product_id")
+    new = elements.select(F.col("target_store").alias("store"), "product_id", "pos", F.col("size").alias("taille"),
+                          F.col("color").alias("couleur"), "stock", F.col("price").cast("decimal(10,2)").alias("price"))
+    rows = distinct_variant_rows(product_variants)
+    max_id = rows.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    numbered = add_positions(new, [F.col("product_id"), F.col("store"), F.col("pos")], id_bucket(F.col("product_id")))
+    now = as_of_lit(as_of)
+    fresh = (numbered.withColumn("id", max_id + F.col("position")).withColumn("active", F.lit(True))
+             .withColumn("created_at", now).withColumn("updated_at", now))
+    return new, rows.unionByName(fresh.select(*rows.columns))
+
+
+# Brand-wide edits in order: (brand id, column or name_prefix, value).
+BRAND_EDITS = ((2, "active", False), (2, "new", False), (4, "store_type", "sneakers"), (4, "name_prefix", "PROMO"),
+               (7, "price", "99.00"), (7, "new", True))
+
+
+def edit_brand_products(catalog: DataFrame, brands: DataFrame, product_variants: DataFrame,
+                        edits: Sequence[tuple[int, str, object]] = BRAND_EDITS) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply brand-wide edits in order; a product of several brands gets the edits of each.
+
+    Membership is judged before any edit. An edit is refused when the brand is unknown,
+    a name prefix is empty or a label is not one of the shop's. Returns (edited products
+    with the number of edits that reached them, new catalog, repriced variant rows).
+    """
+    unknown = {column for _, column, _ in edits} - {"active", "new", "store_type", "name_prefix", "price"}
+    if unknown:
+        raise ValueError(f"brand edits cannot change {sorted(unknown)}")
+    accepted = [(b, c, v) for b, c, v in edits
+                if not (c == "name_prefix" and not v or c == "store_type" and v not in KNOWN_STORE_TYPES)]
+    members = (brand_membership(catalog, brands).filter(F.col("member_brand_id").isin([b for b, _, _ in accepted]))
+               .groupBy("store", "product_id").agg(F.collect_set("member_brand_id").alias("_brands")))
+    values = {c: F.col(c) for c in ("name", "price", "store_type", "active", "new")}
+    count, priced = F.lit(0).cast("bigint"), F.lit(False)
+    for brand, column, value in accepted:
+        reached = F.array_contains("_brands", F.lit(brand).cast("bigint"))
+        target = "name" if column == "name_prefix" else column
+        new = (F.concat(F.lit(f"{value} "), values["name"]) if column == "name_prefix"
+               else F.lit(value).cast(catalog.schema[column].dataType))
+        values[target] = F.when(reached, new).otherwise(values[target])
+        count += reached.cast("bigint")
+        priced |= reached & F.lit(column == "price")
+    marked = catalog.join(members, ["store", "product_id"], "left")
+    hit = marked.filter(F.col("_brands").isNotNull())
+    changes = hit.select("store", "product_id", values["name"].alias("name"),
+                         values["price"].cast("decimal(10,2)").alias("price"), values["store_type"].alias("store_type"),
+                         values["active"].alias("active"), values["new"].alias("new"), count.alias("edits"))
+    edited = marked.select(*[F.when(F.col("_brands").isNull(), F.col(c)).otherwise(values[c]).alias(c)
+                             if c in values else F.col(c) for c in catalog.columns])
+    prices = hit.filter(priced).select("store", "product_id", values["price"].alias("_price"))
+    rows = (distinct_variant_rows(product_variants).join(prices, ["store", "product_id"])
+            .withColumn("price", F.col("_price")).select(*product_variants.columns))
+    return changes, edited, rows
+
+
+def parent_deletion_plan(brands: DataFrame, accounts: DataFrame, catalog: DataFrame, orders: DataFrame) -> DataFrame:
+    """Whether each brand and account may be deleted: 'blocked' while products or open orders use it."""
+    kinds = catalog.groupBy("brand_id", "brand").agg(F.count(F.lit(1)).alias("n"))
+    by_id = kinds.join(brands.select("id"), F.col("brand_id") == F.col("id")).select("id", "n")
+    by_name = (kinds.join(brands.select("id", "name"), F.col("brand") == F.col("name"))
+               .filter(~F.col("brand_id").eqNullSafe(F.col("id"))).select("id", "n"))
+    open_orders = (orders.filter(~F.col("status").isin("delivered", "cancelled")).groupBy(F.col("user_id").alias("id"))
+                   .agg(F.count(F.lit(1)).alias("n")))
+
+    def plan(table: str, parents: DataFrame, uses: DataFrame) -> DataFrame:
+        total = uses.groupBy("id").agg(F.sum("n").alias("n"))
+        n = F.coalesce("n", F.lit(0)).cast("bigint")
+        return (parents.select("id").join(total, "id", "left")
+                .select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), n.alias("uses"),
+                        F.when(n > 0, F.lit("blocked")).otherwise(F.lit("delete")).alias("decision")))
+
+    return plan("brands", brands, by_id.unionByName(by_name)).unionByName(plan("accounts", accounts, open_orders))
+
+
 def verify_migration(split_result: DataFrame) -> DataFrame:
     """Per target store: expected, moved, re-pointed references, missing ids."""
     stores = split_result.sparkSession.createDataFrame([(s,) for s in SPLIT_TARGETS], "target_store string")
@@ -513,3 +602,32 @@ REPLACE_VARIANTS_SQL = EXPLODE_VARIANTS_SQL.replace("\nSELECT store, product_id,
 SELECT a.store, a.product_id, coalesce(o.n, 0) AS deactivated, a.added
 FROM added a LEFT JOIN old o USING (store, product_id)
 """
+
+SPLIT_VARIANTS_SQL = EXPLODE_VARIANTS_SQL.replace("SELECT store, product_id, CAST(pos", ", el_rows AS (SELECT store, product_id, CAST(pos") + """)
+, moved AS (SELECT product_id, store_type AS target FROM catalog c
+            WHERE store = 'main' AND active AND store_type IN ('sneakers', 'kids')
+              AND NOT EXISTS (SELECT 1 FROM catalog x WHERE x.store = c.store_type AND x.product_id = c.product_id))
+SELECT m.target AS store, e.product_id, e.pos, e.size AS taille, e.color AS couleur, e.stock, e.price
+FROM el_rows e JOIN moved m USING (product_id) WHERE e.store = 'main'
+"""
+
+EDIT_BRAND_PRODUCTS_SQL = _CATALOG + """
+, m AS (SELECT c.store, c.product_id, bool_or(b.id = 2) AS b2, bool_or(b.id = 4) AS b4, bool_or(b.id = 7) AS b7
+        FROM catalog c JOIN brands b ON c.brand_id = b.id OR lower(regexp_replace(c.brand, '^\\s+|\\s+$', '', 'g'))
+                                                           = lower(regexp_replace(b.name, '^\\s+|\\s+$', '', 'g'))
+        WHERE b.id IN (2, 4, 7) GROUP BY ALL)
+SELECT c.store, c.product_id, CASE WHEN b4 THEN 'PROMO ' || name ELSE name END AS name,
+       CASE WHEN b7 THEN 99.00 ELSE price END AS price, CASE WHEN b4 THEN 'sneakers' ELSE store_type END AS store_type,
+       CASE WHEN b2 THEN false ELSE active END AS active, CASE WHEN b7 THEN true WHEN b2 THEN false ELSE "new" END AS "new",
+       2 * (b2::BIGINT + b4::BIGINT + b7::BIGINT) AS edits
+FROM catalog c JOIN m USING (store, product_id)
+"""
+
+PARENT_DELETION_PLAN_SQL = _CATALOG + """
+, uses AS (SELECT 'brands' AS table_name, b.id AS row_id,
+                  (SELECT count(*) FROM catalog c WHERE c.brand = b.name OR c.brand_id = b.id) AS uses FROM brands b
+           UNION ALL
+           SELECT 'accounts', a.id, (SELECT count(*) FROM shop_orders o
+                                     WHERE o.user_id = a.id AND o.status NOT IN ('delivered', 'cancelled')) FROM accounts a)
+SELECT *, CASE WHEN uses > 0 THEN 'blocked' ELSE 'delete' END AS decision FROM uses
+"""

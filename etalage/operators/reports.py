@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from etalage.functions.columns import as_of_lit, money
+from etalage.operators.orders import resolved_lines
 
 
 def dashboard_totals(orders: DataFrame, products: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -340,3 +341,73 @@ SELECT g.store, g.product_id, c.name, CAST(units_sold AS BIGINT) AS units_sold,
          AS return_rate
 FROM g LEFT JOIN catalog c USING (store, product_id)
 """
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Buyers, orders and revenue per month of a customer's first order and months since.
+
+    Orders are first summed per customer and month, so the window that finds a
+    customer's first month sees one row per month, however many orders they placed.
+    """
+    monthly = (orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+               .groupBy("user_id", F.trunc(F.to_date("created_at"), "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_revenue")))
+    months = F.year("month") * 12 + F.month("month") - F.year("cohort_month") * 12 - F.month("cohort_month")
+    cohorts = (monthly.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+               .groupBy("cohort_month", months.cast("int").alias("month_offset"))
+               .agg(F.count(F.lit(1)).alias("customers"), F.sum("_orders").alias("orders"),
+                    money(F.sum("_revenue")).alias("revenue")))
+    size = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "month_offset", size.alias("cohort_size"), "customers", "orders", "revenue")
+
+
+CUSTOMER_COHORTS_SQL = """
+WITH o AS (SELECT user_id, date_trunc('month', created_at)::DATE AS m, total_amount FROM shop_orders
+           WHERE user_id IS NOT NULL AND created_at IS NOT NULL),
+     c AS (SELECT user_id, min(m) AS cohort_month FROM o GROUP BY user_id),
+     n AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS month_offset, cohort_size,
+       count(DISTINCT user_id) AS customers, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM o JOIN c USING (user_id) JOIN n USING (cohort_month) GROUP BY ALL
+"""
+
+
+def bought_together(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pairs of products that share orders, with how much more often than chance (lift).
+
+    A product counts once per order. Lines that name no catalog product or no order are left out.
+    """
+    keys = catalog.select(F.col("store").alias("line_store"), F.col("product_id").alias("line_product_id"))
+    baskets = (resolved_lines(lines).filter(F.col("order_id").isNotNull())
+               .join(keys, ["line_store", "line_product_id"], "left_semi")
+               .select("order_id", F.struct(F.col("line_store").alias("store"),
+                                            F.col("line_product_id").alias("product_id")).alias("item")).distinct())
+    sold = baskets.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.agg(F.count_distinct("order_id")).scalar()
+    pairs = (baskets.select("order_id", F.col("item").alias("a"))
+             .join(baskets.select("order_id", F.col("item").alias("b")), "order_id").filter(F.col("a") < F.col("b"))
+             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("orders_both")))
+    counted = (pairs.join(sold.select(F.col("item").alias("a"), F.col("n").alias("orders_a")), "a")
+               .join(sold.select(F.col("item").alias("b"), F.col("n").alias("orders_b")), "b"))
+    chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    return counted.select(F.col("a.store").alias("store_a"), F.col("a.product_id").alias("product_a"),
+                          F.col("b.store").alias("store_b"), F.col("b.product_id").alias("product_b"),
+                          "orders_both", "orders_a", "orders_b",
+                          (F.col("orders_both").cast("double") * total / chance).alias("lift"))
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH l AS (SELECT DISTINCT order_id,
+                  CASE WHEN product_id IS NOT NULL THEN 'main' WHEN corner_product_id IS NOT NULL THEN 'corner'
+                       WHEN sneakers_product_id IS NOT NULL THEN 'sneakers'
+                       WHEN kids_product_id IS NOT NULL THEN 'kids' END AS store,
+                  coalesce(product_id, corner_product_id, sneakers_product_id, kids_product_id) AS pid FROM order_lines),
+     b AS (SELECT * FROM l WHERE order_id IS NOT NULL AND (store, pid) IN (SELECT (store, id) FROM products)),
+     n AS (SELECT store, pid, count(*) AS n FROM b GROUP BY ALL),
+     p AS (SELECT x.store AS sa, x.pid AS pa, y.store AS sb, y.pid AS pb, count(*) AS both_n
+           FROM b x JOIN b y ON x.order_id = y.order_id AND (x.store < y.store OR (x.store = y.store AND x.pid < y.pid))
+           GROUP BY ALL)
+SELECT sa AS store_a, pa AS product_a, sb AS store_b, pb AS product_b, both_n AS orders_both, na.n AS orders_a,
+       nb.n AS orders_b, both_n::DOUBLE * (SELECT count(DISTINCT order_id) FROM b) / (na.n::DOUBLE * nb.n) AS lift
+FROM p JOIN n na ON na.store = sa AND na.pid = pa JOIN n nb ON nb.store = sb AND nb.pid = pb
+"""

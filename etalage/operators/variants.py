@@ -234,8 +234,8 @@ def edit_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
 _CATALOG = "WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)"
 
 EXPLODE_VARIANTS_SQL = _CATALOG + """
-, arr AS (SELECT store, product_id, name, price, variants FROM catalog
-          WHERE json_valid(variants) AND json_type(variants::JSON) = 'ARRAY'),
+, arr AS (SELECT store, product_id, name, price, variants
+          FROM (SELECT * REPLACE (TRY_CAST(variants AS JSON) AS variants) FROM catalog) WHERE json_type(variants) = 'ARRAY'),
   el AS (SELECT store, product_id, name, price, p.pos, json_extract(variants, '$[' || p.pos || ']') AS e
          FROM arr, LATERAL (SELECT unnest(range(CAST(json_array_length(variants) AS BIGINT))) AS pos) p)
 SELECT store, product_id, CAST(pos AS INTEGER) AS pos,

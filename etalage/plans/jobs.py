@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.operators import catalog as cat
+from etalage.operators import inserts
 from etalage.operators import inventory as inv
 from etalage.operators import maintenance as mnt
 from etalage.operators import provider as prov
@@ -57,7 +58,7 @@ def filter_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
-    return cat.search_catalog(_catalog(t)).select("store", "product_id", "name", "in_name")
+    return cat.search_catalog(_catalog(t, cat.search_condition())).select("store", "product_id", "name", "in_name")
 
 
 def filter_by_variant(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -628,3 +629,45 @@ def return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold and returned per product."""
     t = ShopTables(spark, tables_dir)
     return rep.return_rates(t.order_lines, _catalog(t))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.customer_cohorts(ShopTables(spark, tables_dir).shop_orders)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return rep.bought_together(t.order_lines, _catalog(t))
+
+
+def edit_brand_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply the brand-wide edits; writes the edited catalog and the repriced variant rows."""
+    t = ShopTables(spark, tables_dir)
+    changes, edited, rows = mnt.edit_brand_products(_catalog(t), t.brands, t.product_variants)
+    persist_tables(spark, "edit_brand_products", {"catalog": edited, "product_variants": rows})
+    return changes
+
+
+def split_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Variant rows for products moved to another store; writes the variant rows table with them."""
+    t = ShopTables(spark, tables_dir)
+    new, table = mnt.split_variants(_catalog(t), t.product_variants)
+    persist_table(spark, table, "split_variants", "product_variants")
+    return new
+
+
+def parent_deletion_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return mnt.parent_deletion_plan(t.brands, t.accounts, _catalog(t), t.shop_orders)
+
+
+def insert_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every favourite, account and code as an insert request; writes the accepted rows of each table."""
+    t = ShopTables(spark, tables_dir)
+    outcomes = persist_table(spark, inserts.insert_checked(t.favorites, t.accounts, t.discount_codes, _catalog(t)),
+                             "insert_checked", "requests")
+    accepted = outcomes.filter(F.col("outcome") == "accepted")
+    persist_tables(spark, "insert_checked", {
+        name: table.join(accepted.filter(F.col("table_name") == name).select(F.col("row_id").alias("id")), "id", "left_semi")
+        for name, table in (("favorites", t.favorites), ("accounts", t.accounts), ("discount_codes", t.discount_codes))})
+    return outcomes
