@@ -295,24 +295,21 @@ def brand_active_counts(catalog: DataFrame, brands: DataFrame) -> DataFrame:
                     F.coalesce("active_products", F.lit(0)).cast("bigint").alias("active_products")))
 
 
-def match_collection_brands(collections: DataFrame, brands: DataFrame,
-                            patterns: Sequence[str]) -> DataFrame:
+def match_collection_brands(collections: DataFrame, brands: DataFrame, patterns: Sequence[str]) -> DataFrame:
     """Fill a null brand_id of a collection when the collection name and a brand
     name both contain one of `patterns` (ignoring case); the lowest brand id wins.
 
-    Each side is tagged with the patterns it contains, then the two are joined on
-    the pattern, so the match is an equi-join rather than a nested loop.
+    Brands are reduced to the lowest id per pattern, and collections are matched on
+    the patterns that they contain. Blank patterns match nothing.
     """
-    pats = F.array(*[F.lit(p.lower()) for p in patterns])
+    pats = F.array(*[F.lit(p.lower()) for p in patterns if p.strip()]).cast("array<string>")
 
-    def tagged(df: DataFrame, name_col: str) -> DataFrame:
-        hits = F.filter(pats, lambda p: F.lower(F.col(name_col)).contains(p))
-        return df.withColumn("_pattern", F.explode(hits))
+    def tagged(df: DataFrame) -> DataFrame:
+        return df.select("id", F.explode(F.filter(pats, lambda p: F.lower(F.col("name")).contains(p))).alias("_pattern"))
 
-    need = tagged(collections.filter(F.col("brand_id").isNull()), "name").select("id", "_pattern")
-    cand = tagged(brands.select(F.col("id").alias("_bid"), F.col("name").alias("_bname")),
-                  "_bname").select("_bid", "_pattern")
-    found = need.join(cand, "_pattern").groupBy("id").agg(F.min("_bid").alias("_matched"))
+    lowest = tagged(brands).groupBy("_pattern").agg(F.min("id").alias("_bid"))
+    found = (tagged(collections.filter(F.col("brand_id").isNull())).join(lowest, "_pattern")
+             .groupBy("id").agg(F.min("_bid").alias("_matched")))
     return (collections.join(found, "id", "left")
             .withColumn("matched", F.col("brand_id").isNull() & F.col("_matched").isNotNull())
             .withColumn("brand_id", F.coalesce(F.col("brand_id"), F.col("_matched")))

@@ -420,59 +420,63 @@ def extract_archive_images(archives: DataFrame) -> DataFrame:
 
 
 def apply_changes(target: DataFrame, changes: DataFrame, key: Sequence[str], owner_col: str | None = None,
-                  null_overwrites: bool = False, as_of: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Apply ordered changes to target. Returns (new table, per-change outcomes).
-
-    changes columns: key columns, seq (order), op ('patch', 'toggle',
-    'delete'), column, value (text, cast to the column's type), actor_id,
-    actor_is_admin. A patch with a null value keeps the current value unless
-    null_overwrites. A toggle flips a boolean column. A delete removes the row.
-    With owner_col, changes by anyone but the owner or an admin are refused.
-    Changed rows get updated_at = as_of when the table has that column.
+                  columns: Sequence[str] | None = None, null_overwrites: bool = False, as_of: str | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Apply ordered changes to target. Returns (new table, changes with their outcome).
+
+    changes columns: key columns, seq (order), op ('patch', 'toggle', 'delete'),
+    column, value (text, cast to the column's type), actor_id, actor_is_admin. Only
+    admins may change a row, and its owner where owner_col names them. columns lists
+    what may be changed: by default every column of a simple type but the key and the
+    stamps. Changed rows get updated_at = as_of when the table has that column.
+
+    outcome: 'unknown_row' (no such row, or deleted by an earlier change), 'forbidden',
+    'unknown_action', 'unknown_column', 'bad_value' (the text does not fit the type, or
+    a toggle of a column that is not boolean), 'kept' (a patch with a null value, unless
+    null_overwrites), else 'applied'.
     """
-    keys = list(key)
-    marker = target.select(*keys, *([owner_col] if owner_col else []), F.lit(True).alias("_exists"))
-    ch = changes.join(marker, keys, "left")
-    known = F.col("_exists").isNotNull()
-    if owner_col:
-        allowed = F.coalesce(F.col("actor_is_admin"), F.lit(False)) | F.coalesce(
-            F.col("actor_id") == F.col(owner_col), F.lit(False))
-    else:
-        allowed = F.lit(True)
-    ch = ch.withColumn("outcome", F.when(~known, F.lit("unknown")).when(~allowed, F.lit("forbidden"))
-                       .when(~F.col("op").isin("patch", "toggle", "delete"), F.lit("refused"))
-                       .when((F.col("op") == "patch") & F.col("value").isNull() & F.lit(not null_overwrites),
-                             F.lit("kept")).otherwise(F.lit("applied")))
-    ok = ch.filter(F.col("outcome") == "applied")
-    deletes = ok.filter(F.col("op") == "delete").select(*keys).distinct()
-    patches = (ok.filter(F.col("op") == "patch").groupBy(*keys, "column")
-               .agg(F.max_by(F.struct("value"), "seq").alias("_p"), F.max("seq").alias("_pseq")))
-    toggles = ok.filter(F.col("op") == "toggle").select(*keys, "column", "seq")
-    flips = (toggles.join(patches, [*keys, "column"], "left")
-             .filter(F.col("_pseq").isNull() | (F.col("seq") > F.col("_pseq")))
-             .groupBy(*keys, "column").agg((F.count(F.lit(1)) % 2 == 1).alias("_flip")))
-    edits = patches.join(flips, [*keys, "column"], "full")
-    touched_cols = [c for c in target.columns if c not in keys]
-    pivot = (edits.groupBy(*keys).agg(*[
-        F.max_by(F.struct(F.col("_p").alias("p"), F.col("_flip").alias("f")),
-                 F.when(F.col("column") == c, F.lit(1))).alias(f"_e_{c}") for c in touched_cols]))
-    out = target.join(deletes, keys, "left_anti").join(pivot, keys, "left")
-    types = dict(target.dtypes)
-    for c in touched_cols:
-        e = F.col(f"_e_{c}")
-        hit_col = F.coalesce(e["p"].isNotNull(), F.lit(False))
-        patched = F.when(hit_col, e["p"]["value"].try_cast(types[c])).otherwise(F.col(c))
-        flipped = F.when(F.coalesce(e["f"], F.lit(False)), ~patched.cast("boolean")).otherwise(patched) \
-            if types[c] == "boolean" else patched
-        out = out.withColumn(c, flipped.cast(types[c]))
-    if "updated_at" in target.columns:
-        changed = F.lit(False)
-        for c in touched_cols:
-            changed = changed | F.col(f"_e_{c}").isNotNull()
-        out = out.withColumn("updated_at", F.when(changed, as_of_lit(as_of)).otherwise(F.col("updated_at")))
-    out = out.select(*target.columns)
-    return out, ch.select(*keys, "seq", "op", "column", "outcome")
-
+    keys, types = list(key), dict(target.dtypes)
+    fixed = {*keys, "created_at", "updated_at"}
+    editable = [c for c in columns or types if c not in fixed and not types[c].startswith(("array", "struct", "map"))]
+    owner = F.col(owner_col) if owner_col else F.lit(None).cast("bigint")
+    ch = changes.join(target.select(*keys, owner.alias("_owner"), F.lit(True).alias("_exists")), keys, "left")
+    allowed = F.coalesce(F.col("actor_is_admin"), F.lit(False)) | F.coalesce(F.col("actor_id") == F.col("_owner"), F.lit(False))
+    gone = (ch.filter(F.col("_exists") & allowed & (F.col("op") == "delete"))
+            .groupBy(*keys).agg(F.min("seq").alias("_gone")))
+    fits = F.lit(False)
+    for c in editable:
+        fits = F.when(F.col("column") == c, F.col("value").try_cast(types[c]).isNotNull()).otherwise(fits)
+    patch, toggle = F.col("op") == "patch", F.col("op") == "toggle"
+    booleans = [c for c in editable if types[c] == "boolean"]
+    outcome = (F.when(F.col("_exists").isNull() | F.coalesce(F.col("seq") > F.col("_gone"), F.lit(False)), F.lit("unknown_row"))
+               .when(~allowed, F.lit("forbidden"))
+               .when(F.col("op") == "delete", F.lit("applied"))
+               .when(~F.coalesce(patch | toggle, F.lit(False)), F.lit("unknown_action"))
+               .when(~F.coalesce(F.col("column").isin(editable), F.lit(False)), F.lit("unknown_column"))
+               .when(toggle, F.when(F.col("column").isin(booleans), F.lit("applied")).otherwise(F.lit("bad_value")))
+               .when(F.col("value").isNull(), F.lit("applied" if null_overwrites else "kept"))
+               .when(fits, F.lit("applied")).otherwise(F.lit("bad_value")))
+    ch = ch.join(gone, keys, "left").withColumn("outcome", outcome)
+    ok = ch.filter((F.col("outcome") == "applied") & (F.col("op") != "delete"))
+    # A column ends as its last patch says, turned over by the toggles after it.
+    patches = (ok.filter(patch).groupBy(*keys, "column")
+               .agg(F.max_by(F.struct("value"), "seq").alias("_patch"), F.max("seq").alias("_at")))
+    turned = (ok.filter(toggle).select(*keys, "column", "seq").join(patches, [*keys, "column"], "left")
+              .filter(F.col("_at").isNull() | (F.col("seq") > F.col("_at")))
+              .groupBy(*keys, "column").agg((F.count(F.lit(1)) % 2 == 1).alias("_turn")))
+    ends = (patches.join(turned, [*keys, "column"], "full").groupBy(*keys)
+            .agg(*[F.first(F.when(F.col("column") == c, F.struct("_patch", "_turn")), ignorenulls=True).alias(f"_new_{c}")
+                   for c in editable], F.lit(True).alias("_changed")))
+    out = target.join(gone, keys, "left_anti").join(ends, keys, "left")
+    for c in editable:
+        new = F.col(f"_new_{c}")
+        value = F.when(new["_patch"].isNotNull(), new["_patch"]["value"].try_cast(types[c])).otherwise(F.col(c))
+        if c in booleans:
+            value = F.when(new["_turn"], ~value).otherwise(value)
+        out = out.withColumn(c, value)
+    if "updated_at" in types:
+        out = out.withColumn("updated_at", F.when(F.col("_changed"), as_of_lit(as_of)).otherwise(F.col("updated_at")))
+    return out.select(*target.columns), ch.select(*changes.columns, "outcome")
 
 
 # Reference SQL (DuckDB, over the raw tables) for the maintenance jobs.

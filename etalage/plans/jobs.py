@@ -671,3 +671,45 @@ def insert_checked(spark: SparkSession, tables_dir: str) -> DataFrame:
         name: table.join(accepted.filter(F.col("table_name") == name).select(F.col("row_id").alias("id")), "id", "left_semi")
         for name, table in (("favorites", t.favorites), ("accounts", t.accounts), ("discount_codes", t.discount_codes))})
     return outcomes
+
+
+# ---- editorial content, stock holds, change lists ------------------------
+
+def match_collection_brands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carousel collections with missing brand ids filled by the editors' short list of name patterns."""
+    t = ShopTables(spark, tables_dir)
+    patterns = [r["name"] for r in t.editorial.filter(F.col("kind") == "brand_pattern").select("name").collect()]
+    collections = t.editorial.filter(F.col("kind") == "collection").select("id", "name", "brand_id", "sort_order", "is_active")
+    return cat.match_collection_brands(collections, t.brands, patterns)
+
+
+def extract_archive_images(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One child row per archive entry that has an image."""
+    archives = ShopTables(spark, tables_dir).editorial.filter(F.col("kind") == "archive")
+    images = mnt.extract_archive_images(archives.select("id", F.array("image_path").alias("image_paths")))
+    return persist_table(spark, images, "extract_archive_images", "archive_images")
+
+
+def reservation_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live held quantity per variant; writes the holds with overdue ones expired."""
+    holds, live = inv.reservation_status(ShopTables(spark, tables_dir).stock_reservations)
+    persist_table(spark, holds, "reservation_status", "stock_reservations")
+    return live
+
+
+def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every change to products and reviews; writes both tables as changed."""
+    t = ShopTables(spark, tables_dir)
+    order = F.struct("created_at", "id").alias("seq")
+    change = [F.col("id").alias("change_id"), order, F.col("action").alias("op"), F.col("column_name").alias("column"),
+              "value", "actor_id", "actor_is_admin"]
+
+    def asked(table: str, *key) -> DataFrame:
+        return t.record_changes.filter(F.col("table_name") == table).select(*change, *key)
+
+    products, of_products = mnt.apply_changes(_catalog(t), asked("products", "store", "product_id"), ["store", "product_id"])
+    reviews, of_reviews = mnt.apply_changes(t.reviews, asked("reviews", F.col("review_id").alias("id")), ["id"],
+                                            owner_col="user_id", columns=["rating", "comment"])
+    persist_tables(spark, "apply_changes", {"catalog": products, "reviews": reviews})
+    return (of_products.select("change_id", F.lit("products").alias("table_name"), "outcome")
+            .unionByName(of_reviews.select("change_id", F.lit("reviews").alias("table_name"), "outcome")))

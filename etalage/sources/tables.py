@@ -84,3 +84,15 @@ class ShopTables:
     @cached_property
     def shop_requests(self) -> DataFrame:
         return self.read("shop_requests")
+
+    @cached_property
+    def editorial(self) -> DataFrame:
+        return self.read("editorial")
+
+    @cached_property
+    def stock_reservations(self) -> DataFrame:
+        return self.read("stock_reservations")
+
+    @cached_property
+    def record_changes(self) -> DataFrame:
+        return self.read("record_changes")
