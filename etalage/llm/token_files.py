@@ -29,6 +29,8 @@ PARQUET_LAYOUT = {
 }
 CACHED_WORDS = 1 << 19
 TEXTS_AT_ONCE = 2000
+WORDS_AT_ONCE = 512
+_BORDER = "\x01"        # stands between words encoded together; words that hold it are encoded alone
 _LAST_MARK = re.compile(r"(?<=[a-zA-Z])([.,])(?=[ \n]|$)")
 
 
@@ -36,20 +38,39 @@ class WordEncoder:
     """Encodes texts word by word, for tokenizers that drop white space and never join words across it.
 
     The library encodes each different word once; a mark after a word counts as a word of its own.
+    Most of its time goes into starting on a text, so new words are handed over many at a
+    time, with a border between them that has one id of its own.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        border = self._ids(_BORDER)
+        if len(border) != 1:
+            raise ValueError("the tokenizer has no single id for the border between words")
+        self._border = border[0]
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
+
+    def _learn(self, words: list[str]) -> None:
+        for word in [w for w in words if _BORDER in w]:
+            self._known[word] = self._ids(word).tobytes()
+        words = [w for w in words if _BORDER not in w]
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            some = words[i:i + WORDS_AT_ONCE]
+            ids = self._ids(f" {_BORDER} ".join([*some, ""]))
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(some, (np.flatnonzero(ids == self._border) * 4).tolist(), strict=True):
+                self._known[word] = packed[start:end]
+                start = end + 4
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
         words = [_LAST_MARK.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*words).difference(self._known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<i4").tobytes()
+        self._learn(list(set().union(*words).difference(self._known)))
         end = np.array([end_id], "<i4").tobytes()
         known = self._known.__getitem__
         return [np.frombuffer(b"".join([*map(known, w), end]), "<i4") for w in words]

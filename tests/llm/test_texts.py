@@ -61,6 +61,19 @@ def test_token_files_read_back_in_order(spark, tokenizers, tmp_path):
         start += len(expected)
 
 
+def test_words_learned_together_equal_the_library(tokenizers):
+    # Made-up texts: borders, marks, special tokens, letters that change with case or combine.
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    library.encode_special_tokens = True
+    with open(f"{tokenizers}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    rng = random.Random(3)
+    parts = list("aÉΣς.,'!12 \n\t\x01\x00\u0301İß각😀") + ["<|endoftext|>", "'t"]
+    texts = ["", " ", "\x01", " \x01 a \x01"] + ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(2000)]
+    expected = [e.ids + [2] for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts, 2)] == expected
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text("ab ", max_size=40), st.text("ab ", max_size=40), st.integers(0, 40), st.integers(0, 40))
 def test_common_extension_equals_walking(a, b, i, j):
