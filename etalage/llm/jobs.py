@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, line_dedup, near_duplicates,
                          quality, repeated_passages, sharding, token_files)
@@ -70,7 +71,7 @@ def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
                           F.sha2(byte_bpe.decode(vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
 
 
-@F.pandas_udf("bigint")
+@F.pandas_udf(LongType())
 def _ids_crc32(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     for part in batches:
         yield pd.Series([zlib.crc32(np.asarray(ids, "<u4").tobytes()) for ids in part], dtype="int64")
