@@ -55,6 +55,27 @@ def test_similar_documents_share_a_class(spark):
     assert near_duplicates.join_similar(table(spark, [])).count() == 0
 
 
+@pytest.mark.parametrize("block", [16, 512])
+def test_every_pair_of_a_large_group_is_compared(spark, block):
+    """Texts on one template, too different but for a few close pairs, and many texts that are all alike."""
+    rng = random.Random(8)
+    template = [f"w{i}" for i in range(200)]
+    texts = {}
+    for i in range(0, 160, 2):
+        words = list(template)
+        for k in rng.sample(range(5, 195), 4):
+            words[k] = f"own{i}at{k}"
+        texts[i] = " ".join(words)
+        if i % 8 == 0:
+            texts[i + 1] = texts[i] + f" end{i}"
+    alike = " ".join(f"v{i}" for i in range(100))
+    texts |= {i: f"{alike} end{i}" for i in range(300, 420)}
+    sets = {i: {tuple(t.split()[k:k + 5]) for k in range(len(t.split()) - 4)} for i, t in texts.items()}
+    expected = {i: sum(len(x & y) / len(x | y) >= 0.8 for j, y in sets.items() if j != i) for i, x in sets.items()}
+    found = near_duplicates.join_similar(table(spark, texts.items()), block=block).collect()
+    assert {r.doc_id: r.n_links for r in found} == {i: n for i, n in expected.items() if n}
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     length = near_duplicates.prefix_length(0.8, 16, 8, 0.995)
     assert 1 - (1 - 0.8 ** length) ** 16 >= 0.995 > 1 - (1 - 0.8 ** (length + 1)) ** 16
