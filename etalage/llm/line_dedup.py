@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from etalage.llm.near_duplicates import SIMILARITY, text_similarity
 from etalage.llm.storage import stored
 
 EDITS = 2
@@ -135,11 +136,12 @@ def similar_lines(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST
 
 
 def find_repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """(doc_id, line_no, n_links, repeated) of every non-blank line of documents (doc_id, text).
+    """(doc_id, line_no, n_links, repeated, source) of every non-blank line of documents (doc_id, text).
 
     A line is repeated if the same line, or one within `edits` edits, comes earlier:
     in a smaller doc_id, or further up in the same document. n_links counts the
-    different lines within reach. Lines are told apart by a 64-bit hash. Null texts
+    different lines within reach, and source is the document with the earliest of them
+    or of the line itself. Lines are told apart by a 64-bit hash. Null texts
     have no lines; documents without doc_id are left out.
     """
     lines = (documents.where("doc_id IS NOT NULL").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -153,21 +155,39 @@ def find_repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int
     known = firsts.join(nearby, "line_id", "left").select("line_id", F.least("first", "near").alias("first"), "n_links")
     return places.join(known, "line_id").select(
         "doc_id", "line_no", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        (F.struct("doc_id", "line_no") > F.col("first")).alias("repeated"))
+        (F.struct("doc_id", "line_no") > F.col("first")).alias("repeated"), F.col("first.doc_id").alias("source"))
 
 
-def drop_repeated_lines(documents: DataFrame, most: float = 0.5, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """documents without their repeated lines; all columns and rows stay.
+def _without(text: str, gone: str) -> Column:
+    """The text without the lines whose numbers are in gone; all of it if gone is null."""
+    left = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n")
+    return F.when(F.col(gone).isNull(), F.col(text)).otherwise(left)
 
-    A document of which more than the share `most` of its non-blank lines is
-    repeated is a copy rather than a text with stock phrases. It stays whole, for
-    the near-duplicate join to judge.
+
+def _copies(texts: DataFrame, repeated: DataFrame, gone: DataFrame, similarity: float) -> DataFrame:
+    """Documents (_doc) similar to what is left of the earlier document that most of their repeated lines come from."""
+    sources = (repeated.where("source < doc_id").groupBy("doc_id", "source").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("doc_id").agg(F.max(F.struct("n", "source")).getField("source").alias("source")))
+    # The ids grow with the corpus, so they are merged, never broadcast.
+    left = (texts.join(sources.select(F.col("source").alias("doc_id")).distinct().hint("merge"), "doc_id")
+            .join(gone.hint("merge"), F.col("doc_id") == F.col("_doc"), "left")
+            .select(F.col("doc_id").alias("source"), _without("text", "_gone").alias("left")))
+    return (texts.join(sources.hint("merge"), "doc_id").join(left.hint("merge"), "source")
+            .where(text_similarity("text", "left") >= similarity).select(F.col("doc_id").alias("_doc")).distinct())
+
+
+def drop_repeated_lines(documents: DataFrame, similarity: float = SIMILARITY, edits: int = EDITS,
+                        shortest: int = SHORTEST) -> DataFrame:
+    """documents without their repeated lines, however many; all columns and rows stay.
+
+    Only a near-duplicate of one earlier document stays whole, since the near-duplicate
+    join removes it altogether, and could not recognise the few lines left of it.
     """
-    found = find_repeated_lines(documents.select("doc_id", "text"), edits, shortest)
-    gone = (found.groupBy(F.col("doc_id").alias("_doc"))
-            .agg(F.collect_list(F.when(F.col("repeated"), F.col("line_no"))).alias("_gone"), F.count(F.lit(1)).alias("_n"))
-            .where((F.size("_gone") > 0) & (F.size("_gone") <= most * F.col("_n"))).select("_doc", "_gone"))
-    left = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
+    texts = documents.select("doc_id", "text")
+    repeated = stored(find_repeated_lines(texts, edits, shortest).where("repeated").select("doc_id", "line_no", "source"),
+                      "repeated_lines")
+    gone = repeated.groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("line_no").alias("_gone"))
+    copies = stored(_copies(texts, repeated, gone, similarity), "copies_of_one")
+    gone = gone.join(copies, "_doc", "left_anti")
     return (documents.join(gone, documents["doc_id"] == gone["_doc"], "left")
-            .select(*[text.alias(c) if c == "text" else F.col(c) for c in documents.columns]))
+            .select(*[_without("text", "_gone").alias(c) if c == "text" else F.col(c) for c in documents.columns]))

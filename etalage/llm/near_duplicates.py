@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from etalage.llm.components import linked_classes
 from etalage.llm.storage import stored
@@ -46,6 +47,16 @@ def shingles(text: str | None, size: int = SHINGLE) -> np.ndarray:
     return np.unique(window_hashes(prefix_sums(hashes(words)), min(size, len(words)))) if words else np.empty(0, np.uint64)
 
 
+@F.pandas_udf(DoubleType())
+def text_similarity(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Jaccard similarity of the shingles of two texts; 0 if neither has words."""
+    out = []
+    for x, y in zip(map(shingles, a), map(shingles, b)):
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        out.append(both / max(len(x) + len(y) - both, 1))
+    return pd.Series(out, dtype=float)
+
+
 def _signature(found: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Smallest value of each random function over the shingles."""
     least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)

@@ -134,3 +134,20 @@ def test_stock_lines_go_and_copies_stay_whole(spark):
     assert rows.columns == table(spark, []).columns
     assert {r.doc_id: r.text for r in rows.collect()} == texts | {2: "another text\nwith more to say"}
     assert line_dedup.drop_repeated_lines(table(spark, [])).count() == 0
+
+
+def test_repeated_lines_go_whatever_their_share(spark):
+    menus = {i: "\n".join(f"menu entry {word} of the {page}" for word in ("home", "contact", "basket"))
+             for i, page in ((1, "shop"), (2, "magazine"))}
+    own = "a line that only this page has"
+    texts = menus | {3: f"{menus[1]}\n{menus[2]}\n{own}", 4: "\n".join(["said over and over again"] * 5),
+                     5: menus[1].split("\n")[0]}
+    rows = line_dedup.drop_repeated_lines(table(spark, texts.items())).collect()
+    assert {r.doc_id: r.text for r in rows} == menus | {3: own, 4: "said over and over again", 5: ""}
+
+
+def test_a_near_copy_stays_whole_for_the_near_duplicate_join(spark):
+    lines = [" ".join(f"w{i}x{k}" for k in range(12)) for i in range(10)]
+    texts = {1: "\n".join(lines), 2: "\n".join([*lines[:9], "an ending of its own"])}
+    rows = line_dedup.drop_repeated_lines(table(spark, texts.items())).collect()
+    assert {r.doc_id: r.text for r in rows} == texts
