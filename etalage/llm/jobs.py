@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from etalage.llm import (byte_bpe, decontamination, fingerprints, language_id, line_dedup, near_duplicates,
-                         quality, repeated_passages, sharding, token_files)
+from etalage.llm import (byte_bpe, decontamination, fingerprints, importance, language_id, language_model, line_dedup,
+                         near_duplicates, periodic_runs, quality, repeated_passages, sharding, token_files)
 from etalage.llm.packaging import share_package
 from etalage.session import new_output_path
 
@@ -124,3 +124,28 @@ def join_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = line_dedup.find_repeated_lines(documents).groupBy("doc_id").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_if("repeated").alias("n_repeated"), F.sum("n_links").alias("n_links"))
     return documents.select("doc_id").join(counts, "doc_id", "left").fillna(0, ["n_lines", "n_repeated", "n_links"])
+
+
+def resample_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are spread as in the benchmark texts; ranks of those drawn."""
+    return importance.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a tenth of the documents is held out from learning."""
+    held_out = _fold(10) == 0
+    documents = _table(spark, tables_dir, "documents")
+    scores = language_model.score_texts(documents, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def summarize_periodic_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, the one that repeats most often, and digests of all runs and the text left."""
+    run = F.array_max(F.transform("runs", lambda r: F.struct(
+        (r["length"] / r["period"]).alias("exponent"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return (periodic_runs.collapse_runs(documents).withColumn("best", run)
+            .select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("best.before")).alias("start"),
+                    F.col("best.length").alias("length"), (-F.col("best.shorter")).alias("period"),
+                    F.expr("1000 * best.length DIV -best.shorter").alias("exponent_milli"),
+                    F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept", 256).alias("collapsed_sha256")))
