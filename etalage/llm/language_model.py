@@ -28,8 +28,8 @@ from etalage.llm.storage import stored
 from etalage.llm.windows import hashes, mix
 
 ORDER = 2                       # words in an n-gram, at most 3
-PRIOR = 8.0                     # occurrences of a history that count as much as the shorter history's opinion
-TOKENS_PER_CHUNK = 1 << 20
+PRIOR = 50.0                    # occurrences of a history that count as much as the shorter history's opinion
+TOKENS_PER_CHUNK = 1 << 19
 TOKENS_PER_RANGE = 1 << 22
 ADDED = 0.1                     # what the base score adds to each count
 _START, _END, _SIZE_BITS = np.uint64(1), np.uint64(2), np.uint64(3)
@@ -61,23 +61,23 @@ def _encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Chunks of documents: the hashes of their different words, and each word as a position among those."""
     chunk = TaskContext.get().partitionId() << 32
     for part in batches:
-        texts = [(t or "").encode("utf-8", "replace").lower().split() for t in part.text]
         doc_ids = [None if pd.isna(i) else int(i) for i in part.doc_id]
         trains = [t is not None and bool(t) for t in part.train]
-        start = size = 0
-        for end, text in enumerate(texts, 1):
-            size += len(text) + 1
-            if size < TOKENS_PER_CHUNK and end < len(texts):
+        start, words, lengths = 0, [], []
+        for end, text in enumerate(part.text, 1):
+            more = (text or "").encode("utf-8", "replace").lower().split()
+            words += more
+            lengths.append(len(more))
+            size = len(words) + len(lengths)
+            if size < TOKENS_PER_CHUNK and end < len(part):
                 continue
-            words = [w for text in texts[start:end] for w in text]
             place = {w: i for i, w in enumerate(dict.fromkeys(words))}
-            lengths = [len(t) for t in texts[start:end]]
             yield pd.DataFrame({
                 "chunk": [chunk], "doc_ids": [doc_ids[start:end]], "trains": [trains[start:end]], "lengths": [lengths],
                 "n_tokens": [size], "n_train": [sum(n + 1 for n, t in zip(lengths, trains[start:end]) if t)],
                 "words": [hashes(list(place)).tobytes()],
                 "places": [_packed(np.fromiter(map(place.__getitem__, words), np.uint32, len(words)))]})
-            chunk, start, size = chunk + 1, end, 0
+            chunk, start, words, lengths = chunk + 1, end, [], []
 
 
 class ChunkGrams:
