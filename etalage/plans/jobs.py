@@ -18,6 +18,7 @@ from etalage.operators import orders as ords
 from etalage.operators import payments as pay
 from etalage.operators import social
 from etalage.operators import reports as rep
+from etalage.operators import requests as req
 from etalage.operators import variants as var
 from etalage.sources.sinks import persist_table, persist_tables
 from etalage.session import new_output_path
@@ -374,6 +375,17 @@ def order_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored
 
 
+def process_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome of every request about an order, in one time order; writes the final orders, lines and notifications."""
+    t = ShopTables(spark, tables_dir)
+    results = persist_table(spark, req.process_requests(t.shop_requests, t.shop_orders, t.order_lines), "process_requests", "results")
+    persist_tables(spark, "process_requests", {
+        "orders": req.updated_orders(t.shop_orders, results), "order_lines": req.updated_lines(t.order_lines, results),
+        "notifications": req.notifications(results)})
+    return (results.filter(F.col("record") == "request")
+            .select(F.col("id").alias("request_id"), "kind", "order_id", "outcome", "lines"))
+
+
 # ---- payment events (batch) ----------------------------------------------
 
 def parse_cart_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

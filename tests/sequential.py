@@ -427,3 +427,81 @@ def mark_refunds(tables_dir):
         found = r["order_id"] in orders
         out.append((r["request_id"], r["order_id"], found, approved.get(r["order_id"], 0) if found else 0))
     return sorted(out, key=repr)
+
+
+def _nulls_first(*values):
+    return tuple((v is not None, v) if v is not None else (False,) for v in values)
+
+
+def process_requests(requests, orders, lines):
+    """Outcomes, final orders and final lines of a shop that handles one request after the other, over all orders."""
+    orders = {o["id"]: dict(o) for o in orders}
+    lines = {i: dict(ln) for i, ln in first_by(lines, lambda r: r["id"]).items()}
+    rows = {repr(sorted(r.items())): r for r in requests if r["kind"] != "stock_update"}.values()
+    todo, returns = [], {}
+    for r in rows:
+        if r["kind"] == "return_request":
+            returns.setdefault((r["request_id"], r["order_id"]), []).append(r)
+        else:
+            todo.append((r, [r]))
+    todo += [(min(rs, key=lambda r: r["created_at"]), rs) for rs in returns.values()]
+    todo.sort(key=lambda x: _nulls_first(*(x[0][c] for c in ("created_at", "request_id", "kind", "order_id", "action",
+                                                            "actor_id", "actor_is_admin"))))
+    out, sent = [], []
+    for r, rs in todo:
+        o = orders.get(r["order_id"])
+        own = [ln for ln in lines.values() if r["order_id"] is not None and ln["order_id"] == r["order_id"]]
+        n = 0
+        if r["kind"] == "cancel":
+            if o is None:
+                result = "not_found"
+            elif not r["actor_is_admin"] and (r["actor_id"] is None or r["actor_id"] != o["user_id"]):
+                result = "forbidden"
+            elif o["status"] != "pending":
+                result = "not_pending"
+            else:
+                result, n = "cancelled", len(own)
+                del orders[o["id"]]
+                for ln in own:
+                    del lines[ln["id"]]
+        elif r["kind"] == "return_request":
+            good = o is not None and o["status"] == "delivered"
+            for x in rs:
+                ln = lines.get(x["line_id"])
+                good = (good and x["actor_id"] is not None and x["actor_id"] == o["user_id"] and ln in own
+                        and ln["return_status"] in (None, "none") and 0 < (x["quantity"] or 0) <= ln["quantity"])
+            result, n = ("accepted", len({x["line_id"] for x in rs})) if good else ("refused", 0)
+            for x in rs if good else ():
+                lines[x["line_id"]]["return_status"] = "requested"
+        elif r["kind"] == "return_decision":
+            asked = [ln for ln in own if ln["return_status"] == "requested"]
+            if not r["actor_is_admin"]:
+                result = "forbidden"
+            elif not asked:
+                result = "nothing_requested"
+            elif r["action"] not in ("approved", "rejected"):
+                result = "refused"
+            else:
+                result, n = r["action"], len(asked)
+                for ln in asked:
+                    ln["return_status"] = r["action"]
+        elif r["kind"] == "refund":
+            result = "not_found" if o is None else "refunded"
+            if o is not None:
+                o["payment_status"], o["refund_id"] = "refunded", r["refund_id"]
+                for ln in own:
+                    if ln["return_status"] == "approved":
+                        ln["is_refunded"], n = True, n + 1
+        elif o is None:
+            result = "unknown_order"
+        elif r["action"] not in ("pending", "processing", "completed", "shipped", "delivered", "cancelled"):
+            result = "refused"
+        else:
+            result = "unchanged" if o["status"] == r["action"] else "changed"
+            if result == "changed":
+                sent.append((r["request_id"], r["order_id"], o["status"], r["action"]))
+            o["status"] = r["action"]
+            if r["action"] == "shipped" and r["tracking_number"]:
+                o["tracking_number"], o["carrier"] = r["tracking_number"], r["carrier"]
+        out.append((r["request_id"], r["kind"], r["order_id"], result, n))
+    return out, orders, lines, sent
