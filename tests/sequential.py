@@ -168,7 +168,8 @@ def stock_movements(tables_dir):
     cols = ("request_id", "created_at", "store", "product_id", "size", "color", "quantity", "action")
     reqs = list({tuple(r[c] for c in cols): r for r in table(tables_dir, "shop_requests")
                  if r["kind"] == "stock_update"}.values())
-    reqs.sort(key=lambda r: (r["created_at"], r["request_id"]))
+    reqs.sort(key=lambda r: _nulls_first(*(r[c] for c in ("created_at", "request_id", "store", "product_id", "size", "color",
+                                                         "action", "quantity"))))
     out = []
     for r in reqs:
         pid, hint = r["product_id"], r["store"]
@@ -199,7 +200,7 @@ def stock_movements(tables_dir):
 def requests_of(tables_dir, kind, cols):
     """Distinct request rows of one kind, in (created_at, request_id) order."""
     rows = {tuple(r[c] for c in cols): r for r in table(tables_dir, "shop_requests") if r["kind"] == kind}
-    return sorted(rows.values(), key=lambda r: (r["created_at"], r["request_id"]))
+    return sorted(rows.values(), key=lambda r: _nulls_first(r["created_at"], r["request_id"], *(r[c] for c in cols[2:])))
 
 
 def cancel(tables_dir):

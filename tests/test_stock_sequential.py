@@ -69,6 +69,14 @@ def test_bucketed_levels_equal_a_plain_loop(spark):
     assert got == expected
 
 
+def like(table, values):
+    """Rows with the given values; all other columns are null."""
+    names = list(values[0])
+    types = ", ".join(f"{n} {table.schema[n].dataType.simpleString()}" for n in names)
+    made = table.sparkSession.createDataFrame([tuple(v[n] for n in names) for v in values], types)
+    return table.limit(0).unionByName(made, allowMissingColumns=True)
+
+
 def test_ledger_restores_only_what_an_order_took(spark):
     """Of two cancelled orders only the accepted one, for 2 of 3 units, gives stock back."""
     import datetime as dt
@@ -82,13 +90,6 @@ def test_ledger_restores_only_what_an_order_took(spark):
     orders, lines, requests, products, rows = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in (
         "shop_orders", "order_lines", "shop_requests", "products", "product_variants"))
 
-    def like(table, values):
-        """Rows with the given values; all other columns are null."""
-        names = list(values[0])
-        types = ", ".join(f"{n} {table.schema[n].dataType.simpleString()}" for n in names)
-        made = spark.createDataFrame([tuple(v[n] for n in names) for v in values], types)
-        return table.limit(0).unionByName(made, allowMissingColumns=True)
-
     from etalage.operators.catalog import unify_catalog
     catalog = unify_catalog(like(products, [{"id": 1, "store": "corner", "name": "Veste"}]))
     variants = like(rows, [{"id": 7, "store": "corner", "product_id": 1, "taille": "M", "couleur": "Noir", "stock": 3,
@@ -103,3 +104,31 @@ def test_ledger_restores_only_what_an_order_took(spark):
         for i in (1, 2)])
     ledger, _ = inventory.stock_ledger(bought, sold, asked, catalog, variants)
     assert [tuple(r) for r in ledger.select("opening_stock", "final_stock", "movements").collect()] == [(3, 3, 2)]
+
+
+def test_requests_that_share_time_and_id_have_an_order(spark):
+    """Made-up ties: cancels go by actor, stock requests by store, product, size, colour, action and quantity."""
+    import datetime as dt
+
+    from etalage.operators import inventory
+    from etalage.operators.catalog import unify_catalog
+
+    root = os.path.join(data_root(), "sf0.001")
+    orders, lines, requests, products, rows = (spark.read.parquet(os.path.join(root, f"{n}.parquet")) for n in (
+        "shop_orders", "order_lines", "shop_requests", "products", "product_variants"))
+    at = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    catalog = unify_catalog(like(products, [{"id": 1, "store": "corner", "name": "Veste"}]))
+    variants = like(rows, [{"id": 7, "store": "corner", "product_id": 1, "taille": "M", "couleur": "Noir", "stock": 3, "active": True}])
+    bought = like(orders, [{"id": 1, "user_id": 5, "status": "pending", "created_at": at}])
+    sold = like(lines, [{"id": 1, "order_id": 1, "corner_product_id": 1, "quantity": 2, "variant_info": '{"size": "M", "color": "Noir"}'}])
+    cancels = like(requests, [{"request_id": 1, "kind": "cancel", "created_at": at, "order_id": 1, "actor_id": actor, "actor_is_admin": admin}
+                              for actor, admin in ((9, True), (5, False), (4, False), (None, False))])
+    outcomes, _, _, _ = inventory.cancel_orders(cancels, bought, sold, catalog, variants)
+    assert sorted(tuple(r) for r in outcomes.select("outcome", "restored_units").collect()) == [
+        ("cancelled", 2), ("forbidden", 0), ("forbidden", 0), ("not_found", 0)]
+    moves = like(requests, [{"request_id": 2, "kind": "stock_update", "created_at": at, "product_id": 1, "store": store, "size": "M",
+                             "color": "Noir", "action": action, "quantity": n}
+                            for store, action, n in (("corner", "set", 9), ("corner", "set", 4), ("corner", "deduct", 1), (None, "deduct", 2))])
+    outcomes, stock, _ = inventory.apply_stock_movements(moves, catalog, variants)
+    assert sorted(tuple(r) for r in outcomes.select("level_before", "level_after").collect()) == [(0, 4), (1, 0), (3, 1), (4, 9)]
+    assert [r.stock for r in stock.collect()] == [9]
