@@ -456,6 +456,14 @@ def order_state_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.current()
 
 
+def order_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the status updates over the stored orders and return every order's final status."""
+    from etalage.streaming.order_status_stream import OrderStatusStream, request_stream
+    from etalage.streaming.payment_stream import table_glob
+    job = OrderStatusStream(spark, new_output_path(spark, "order_status_stream"), ShopTables(spark, tables_dir).shop_orders)
+    job.start(request_stream(spark, table_glob(tables_dir, "shop_requests"))).awaitTermination()
+    return job.current()
+
 
 def stock_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final stock per variant after every kind of movement; writes the ledger."""
