@@ -24,7 +24,7 @@ ORDER_REQUESTS = ("cancel", "return_request", "return_decision", "refund", "stat
 TIE_BREAKERS = ("request_id", "kind", "order_id", "action", "actor_id", "actor_is_admin", "tracking_number", "carrier", "refund_id")
 _ORDER_FIELDS = ("status", "payment_status", "refund_id", "tracking_number", "carrier")
 _LINE_FIELDS = ("return_status", "return_quantity", "return_reason", "is_refunded")
-# One table holds all results, told apart by record: 'request', 'order' or 'line'.
+# One table holds all results, told apart by record: 'request', 'order', 'line' or 'returned'.
 RESULT_SCHEMA = (
     "record string, id bigint, order_id bigint, kind string, created_at timestamp, outcome string, lines bigint, old_status string, "
     "status string, payment_status string, refund_id string, tracking_number string, carrier string, removed boolean, "
@@ -38,6 +38,7 @@ class OrderState:
     lines: dict[int, dict] = field(default_factory=dict)
     changed: bool = False
     removed: bool = False
+    returned: list[dict] = field(default_factory=list)      # lines whose return was approved by the last request
 
     def cancel(self, request) -> tuple[str, int]:
         if self.fields is None:
@@ -80,6 +81,7 @@ class OrderState:
             return "refused", 0
         for line in requested:
             line.update(return_status=request.action, changed=True)
+        self.returned = requested if request.action == "approved" else []
         return request.action, len(requested)
 
     def refund(self, request) -> tuple[str, int]:
@@ -136,6 +138,9 @@ def fold_requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     found |= {"old_status": before, "status": row.action, "tracking_number": row.tracking_number if shipped else None,
                               "carrier": row.carrier if shipped else None}
                 out.append(found)
+                out += [{"record": "returned", "id": line["id"], "order_id": row.order_id, "created_at": row.created_at,
+                         "return_quantity": line["return_quantity"]} for line in state.returned]
+                state.returned = []
         yield pd.DataFrame(out, columns=columns).astype(object)
     yield pd.DataFrame(list(state.results(order_id)), columns=columns).astype(object)
 
@@ -155,7 +160,8 @@ def process_requests(requests: DataFrame, orders: DataFrame, lines: DataFrame) -
     """Results (RESULT_SCHEMA) of all requests about orders, each judged on what earlier ones left.
 
     record is 'request' for the outcome of each request, 'order' for orders that changed
-    or were removed, and 'line' for lines that changed. See updated_orders, updated_lines
+    or were removed, 'line' for lines that changed and 'returned' for each line that came
+    back, at the time of its approval. See updated_orders, updated_lines
     and notifications for the tables that follow from them.
     """
     share_package(requests.sparkSession)

@@ -434,7 +434,7 @@ def _nulls_first(*values):
     return tuple((v is not None, v) if v is not None else (False,) for v in values)
 
 
-def process_requests(requests, orders, lines):
+def process_requests(requests, orders, lines, back=lambda move: None):
     """Outcomes, final orders and final lines of a shop that handles one request after the other, over all orders."""
     orders = {o["id"]: dict(o) for o in orders}
     lines = {i: dict(ln) for i, ln in first_by(lines, lambda r: r["id"]).items()}
@@ -462,6 +462,7 @@ def process_requests(requests, orders, lines):
                 result = "not_pending"
             else:
                 result, n = "cancelled", len(own)
+                back((r["created_at"], o["id"], [(ln["id"], ln["quantity"]) for ln in own]))
                 del orders[o["id"]]
                 for ln in own:
                     del lines[ln["id"]]
@@ -473,7 +474,7 @@ def process_requests(requests, orders, lines):
                         and ln["return_status"] in (None, "none") and 0 < (x["quantity"] or 0) <= ln["quantity"])
             result, n = ("accepted", len({x["line_id"] for x in rs})) if good else ("refused", 0)
             for x in rs if good else ():
-                lines[x["line_id"]]["return_status"] = "requested"
+                lines[x["line_id"]] |= {"return_status": "requested", "return_quantity": x["quantity"]}
         elif r["kind"] == "return_decision":
             asked = [ln for ln in own if ln["return_status"] == "requested"]
             if not r["actor_is_admin"]:
@@ -486,6 +487,8 @@ def process_requests(requests, orders, lines):
                 result, n = r["action"], len(asked)
                 for ln in asked:
                     ln["return_status"] = r["action"]
+                if result == "approved":
+                    back((r["created_at"], r["order_id"], [(ln["id"], ln["return_quantity"] or 0) for ln in asked if line_key(ln)[0] == "main"]))
         elif r["kind"] == "refund":
             result = "not_found" if o is None else "refunded"
             if o is not None:
@@ -506,3 +509,56 @@ def process_requests(requests, orders, lines):
                 o["tracking_number"], o["carrier"] = r["tracking_number"], r["carrier"]
         out.append((r["request_id"], r["kind"], r["order_id"], result, n))
     return out, orders, lines, sent
+
+
+def stock_ledger(tables_dir):
+    """Final stock per variant and accepted orders, walking through orders, stock requests and what comes back in time order."""
+    cands = candidates(tables_dir)
+    level = {(s, p, k): st for (s, p), v in cands.items() for k, _, _, _, st in v}
+    keys = set(catalog(tables_dir))
+    orders, requests, lines = table(tables_dir, "shop_orders"), table(tables_dir, "shop_requests"), table(tables_dir, "order_lines")
+    by_id = first_by(lines, lambda r: r["id"])
+    demand, incomplete, variant = {}, set(), {}
+    for ln in by_id.values():
+        store, pid = line_key(ln)
+        key = match(cands, store, pid, *variant_info(ln["variant_info"])) if store else None
+        if key is None:
+            incomplete.add(ln["order_id"])
+        else:
+            variant[ln["id"]] = (store, pid, key)
+            units = demand.setdefault(ln["order_id"], {})
+            units[store, pid, key] = units.get((store, pid, key), 0) + ln["quantity"]
+    moves = [((_nulls_first(o["created_at"]), 1, *_nulls_first(o["id"])), "order", o["id"]) for o in orders if o["id"] in demand and o["id"] not in incomplete]
+    cols = ("request_id", "store", "product_id", "size", "color", "action", "quantity")
+    for r in {tuple(r[c] for c in ("created_at", *cols)): r for r in requests if r["kind"] == "stock_update"}.values():
+        pid = r["product_id"]
+        store = r["store"] if (r["store"], pid) in keys else next((s for s in PRIORITY if (s, pid) in keys), None)
+        key = match(cands, store, pid, r["size"], r["color"], use_label=True) if store else None
+        if key is not None and r["quantity"] is not None and r["quantity"] >= 0 and r["action"] in ("set", "deduct"):
+            moves.append(((_nulls_first(r["created_at"]), 0, *_nulls_first(*(r[c] for c in cols))), r["action"], ((store, pid, key), r["quantity"])))
+    # What comes back is worked out request by request, with the lines that each one found.
+    for at, order, back in came_back(requests, orders, lines):
+        moves.append(((_nulls_first(at), 2, *_nulls_first(order)), "back", (order, back)))
+    accepted = set()
+    for _, kind, what in sorted(moves, key=lambda m: m[0]):
+        if kind == "order":
+            if all(level[v] >= n for v, n in demand[what].items()):
+                accepted.add(what)
+                for v, n in demand[what].items():
+                    level[v] -= n
+        elif kind == "set":
+            level[what[0]] = what[1]
+        elif kind == "deduct":
+            level[what[0]] = max(0, level[what[0]] - what[1])
+        elif what[0] in accepted:
+            for line, n in what[1]:
+                if line in variant:
+                    level[variant[line]] = max(0, level[variant[line]] + n)
+    return level, accepted
+
+
+def came_back(requests, orders, lines):
+    """(time, order, [(line, units)]) for every cancelled order and approved return."""
+    seen = []
+    process_requests(requests, orders, lines, seen.append)
+    return seen

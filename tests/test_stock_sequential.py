@@ -132,3 +132,17 @@ def test_requests_that_share_time_and_id_have_an_order(spark):
     outcomes, stock, _ = inventory.apply_stock_movements(moves, catalog, variants)
     assert sorted(tuple(r) for r in outcomes.select("level_before", "level_after").collect()) == [(0, 4), (1, 0), (3, 1), (4, 9)]
     assert [r.stock for r in stock.collect()] == [9]
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_stock_ledger_equals_sequential(spark, which):
+    from etalage.operators import inventory
+    from etalage.operators.catalog import unify_catalog
+    from etalage.sources.tables import ShopTables
+
+    tables_dir = os.path.join(data_root(), which)
+    expected, accepted = sequential.stock_ledger(tables_dir)
+    t = ShopTables(spark, tables_dir)
+    ledger, levels = inventory.stock_ledger(t.shop_orders, t.order_lines, t.shop_requests, unify_catalog(t.products), t.product_variants)
+    assert {r.order_id for r in levels.filter("kind = 'sale'").select("order_id").distinct().collect()} == accepted
+    assert {(r.store, r.product_id, r.vkey): r.final_stock for r in ledger.collect()} == expected
