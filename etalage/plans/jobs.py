@@ -424,11 +424,18 @@ def correlate_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pay.correlate_payments(t.payment_events, t.shop_orders).drop("created", "order_key")
 
 
+def reconcile_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return pay.reconcile_payments(t.payment_events, t.shop_orders)
+
+
 def payment_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final payment state per order number; writes the upserted orders table."""
+    """Final payment state per order number; writes it, and the orders table with it: stored orders updated, new ones added."""
     t = ShopTables(spark, tables_dir)
-    state = pay.payment_state(pay.correlate_payments(t.payment_events, t.shop_orders), t.shop_orders)
-    return persist_table(spark, state, "payment_state", "order_state")
+    state = persist_table(spark, pay.payment_state(pay.correlate_payments(t.payment_events, t.shop_orders), t.shop_orders),
+                          "payment_state", "order_state")
+    persist_table(spark, pay.with_payment_state(t.shop_orders, state), "payment_state", "orders")
+    return state
 
 
 # ---- payment events (streaming) ------------------------------------------
