@@ -10,6 +10,8 @@ computed on a narrow band around the diagonal with one bit per cell.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -20,6 +22,7 @@ from etalage.llm.storage import stored
 
 EDITS = 2
 SHORTEST = 20           # characters; shorter lines only repeat exactly
+BLOCK = 512             # lines with a common segment that are compared at once with as many others
 
 
 def within_edits(a: str, b: str, edits: int) -> bool:
@@ -94,45 +97,82 @@ def _letter_parities(line: str) -> int:
     return int(np.packbits(odd.astype(np.uint8)).view(np.int64)[0])
 
 
-def similar_lines(lines: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
-    """Pairs (a, b), a < b, of line ids within `edits` edits, from (line_id, line) rows; ids may repeat.
-
-    First, each line only learns whether it meets any other line in a segment. The
-    few that do are paired up, unless their letters already show more edits.
-    """
-    long = lines.where(F.char_length("line") >= shortest).withColumn("_length", F.char_length("line"))
+def _meeting_lines(lines: DataFrame, edits: int) -> DataFrame:
+    """(line_id, key, asks) of lines that meet another one in a segment: indexed under the key, or asking for it."""
     index, lookups = _segment_keys("line", "_length", edits)
-    indexed = long.select("line_id", F.explode(index).alias("key"))
-    asked = long.select("line_id", F.explode(F.array_distinct(lookups)).alias("key"))
+    indexed = lines.select("line_id", F.explode(index).alias("key"))
+    asked = lines.select("line_id", F.explode(F.array_distinct(lookups)).alias("key"))
 
     def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
         others = others.withColumnRenamed("line_id", "other").hint("merge")
         return some.join(others, (some["key"] == others["key"]) & (some["line_id"] != others["other"]), "left_semi")
 
     asking = stored(meeting(asked, indexed).distinct(), "asking_lines")
-    met = stored(asking.withColumn("asks", F.lit(True))
-                 .unionByName(meeting(indexed, asking).withColumn("asks", F.lit(False))).distinct(), "meeting_lines")
-
-    @F.pandas_udf("bigint")
-    def parities(part: pd.Series) -> pd.Series:
-        return pd.Series([_letter_parities(x) for x in part], dtype="int64")
-
+    return stored(asking.withColumn("asks", F.lit(True))
+                  .unionByName(meeting(indexed, asking).withColumn("asks", F.lit(False))).distinct(), "meeting_lines")
+
+
+def _compare_cell(cell: list, edits: int) -> Iterator[tuple[int, int, int, int]]:
+    """(line_id, n_links, document and number of the first neighbour) of the lines of a cell that have neighbours in it."""
+    key, low, high = cell[0].key, cell[0].low, cell[0].high
+    left, right = ([r for r in cell if r.block == side] for side in (low, high))
+    parities = [np.array([_letter_parities(r.line) for r in rows], np.int64) for rows in (left, right)]
+    maybe = np.bitwise_count(parities[0][:, None] ^ parities[1]) <= 2 * edits
+    if low == high:
+        maybe = np.triu(maybe, 1)
+    keys = {r.line_id: (set(r.indexed), set(r.asked)) for r in cell}
+    links: dict[int, list[tuple[int, int]]] = {}
+    for i, j in np.argwhere(maybe).tolist():
+        a, b = left[i], right[j]
+        (a_indexed, a_asked), (b_indexed, b_asked) = keys[a.line_id], keys[b.line_id]
+        # Lines that meet in several segments count under the first of these keys.
+        if key == min(a_indexed & b_asked | b_indexed & a_asked, default=None) and within_edits(a.line, b.line, edits):
+            links.setdefault(a.line_id, []).append((b.doc_id, b.line_no))
+            links.setdefault(b.line_id, []).append((a.doc_id, a.line_no))
+    for line_id, places in links.items():
+        yield line_id, len(places), *min(places)
+
+
+def _compare_cells(edits: int):
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: list = []
+        for part in batches:
+            found: list[tuple] = []
+            for row in part.itertuples(index=False):
+                if held and (row.key, row.low, row.high) != (held[0].key, held[0].low, held[0].high):
+                    found += _compare_cell(held, edits)
+                    held = []
+                held.append(row)
+            yield pd.DataFrame(found, columns=["line_id", "n_links", "doc_id", "line_no"])
+        if held:
+            yield pd.DataFrame(_compare_cell(held, edits), columns=["line_id", "n_links", "doc_id", "line_no"])
+    return compare
+
+
+def line_neighbours(lines: DataFrame, firsts: DataFrame, edits: int = EDITS, shortest: int = SHORTEST, block: int = BLOCK) -> DataFrame:
+    """(line_id, n_links, near): how many other lines are within `edits` edits, and where the first of them stands.
+
+    lines has (line_id, line), firsts the first place (doc_id, line_no) of each line_id.
+    First, each line only learns whether it meets any other one in a segment. The few that
+    do are dealt into blocks, and two blocks of lines with a segment in common are a
+    cell that one task compares. Pairs, whose number grows with the square of such a group,
+    are never written.
+    """
+    long = lines.where(F.char_length("line") >= shortest).withColumn("_length", F.char_length("line"))
+    met = _meeting_lines(long, edits)
     # The ids grow with the corpus, so they are merged, never broadcast.
-    texts = stored(long.select("line_id", "line").join(met.select("line_id").distinct().hint("merge"), "line_id")
-                   .dropDuplicates(["line_id"]).withColumn("parities", parities("line")), "meeting_texts")
-    met = met.join(texts.select("line_id", "parities"), "line_id")
-    x = met.where("NOT asks").select("key", F.col("line_id").alias("a"), F.col("parities").alias("p"))
-    y = met.where("asks").select("key", F.col("line_id").alias("b"), F.col("parities").alias("q"))
-    pairs = (x.join(y, (x["key"] == y["key"]) & (x["a"] != y["b"]) & (F.bit_count(x["p"].bitwiseXOR(y["q"])) <= 2 * edits))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-
-    @F.pandas_udf("boolean")
-    def close(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(a, b, edits) for a, b in zip(x, y)], dtype=bool)
-
-    return (pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("y")), "b")
-            .where(close("x", "y")).select("a", "b"))
+    keys = met.groupBy("line_id").agg(F.collect_set(F.when(~F.col("asks"), F.col("key"))).alias("indexed"),
+                                      F.collect_set(F.when(F.col("asks"), F.col("key"))).alias("asked"))
+    texts = stored(long.select("line_id", "line").join(met.select("line_id").distinct().hint("merge"), "line_id").dropDuplicates(["line_id"])
+                   .join(firsts.select("line_id", "first.*").hint("merge"), "line_id").join(keys.hint("merge"), "line_id"), "meeting_texts")
+    members = met.select("line_id", "key").distinct()
+    blocks = members.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).alias("blocks"))
+    placed = members.join(blocks.hint("merge"), "key").withColumn("block", F.pmod(F.xxhash64("line_id"), "blocks"))
+    cells = (placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+             .select("line_id", "key", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    found = (cells.join(texts.hint("merge"), "line_id").repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+             .mapInPandas(_compare_cells(edits), "line_id bigint, n_links bigint, doc_id bigint, line_no int"))
+    return found.groupBy("line_id").agg(F.sum("n_links").alias("n_links"), F.min(F.struct("doc_id", "line_no")).alias("near"))
 
 
 def find_repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORTEST) -> DataFrame:
@@ -148,10 +188,7 @@ def find_repeated_lines(documents: DataFrame, edits: int = EDITS, shortest: int
              .where("trim(line) <> ''").withColumn("line_id", F.xxhash64("line")))
     places = stored(lines.select("doc_id", "line_no", "line_id"), "line_places")
     firsts = places.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
-    links = stored(similar_lines(lines.select("line_id", "line"), edits, shortest), "similar_lines")
-    ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    nearby = (ends.join(firsts.withColumnRenamed("line_id", "b"), "b").groupBy(F.col("a").alias("line_id"))
-              .agg(F.min("first").alias("near"), F.count(F.lit(1)).alias("n_links")))
+    nearby = stored(line_neighbours(lines.select("line_id", "line"), firsts, edits, shortest), "line_neighbours")
     known = firsts.join(nearby, "line_id", "left").select("line_id", F.least("first", "near").alias("first"), "n_links")
     return places.join(known, "line_id").select(
         "doc_id", "line_no", F.coalesce("n_links", F.lit(0)).alias("n_links"),

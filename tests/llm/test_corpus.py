@@ -112,10 +112,14 @@ def test_banded_distance_equals_the_full_table(edits):
         assert line_dedup.within_edits(a, b, edits) == (distance(a, b) <= edits)
 
 
-def test_repeated_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [3, 512])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, block):
+    """The made-up lines include a large group that are nearly alike, dealt into many blocks or one."""
+    monkeypatch.setattr(line_dedup.line_neighbours, "__defaults__", (line_dedup.EDITS, line_dedup.SHORTEST, block))
     rng = random.Random(9)
     stock = ["".join(rng.choices("abcde fg", k=rng.randrange(15, 50))) for _ in range(12)]
     texts = {i: "\n".join(edited(rng, rng.choice(stock), rng.randrange(4)) for _ in range(rng.randrange(6))) for i in range(40)}
+    texts |= {60 + i: f"line {i} of a large group that differs in its number" for i in range(90)}
     texts |= {50: None, 51: "", 52: "\n \n", 53: "short\nshort", 54: "shorx"}
     lines = [(d, n, line) for d, t in sorted(texts.items()) for n, line in enumerate((t or "").split("\n")) if line.strip(" ")]
     expected = {}
