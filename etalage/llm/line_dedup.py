@@ -116,7 +116,7 @@ def _compare_cell(cell: list, edits: int) -> Iterator[tuple[int, int, int, int]]
     """(line_id, n_links, document and number of the first neighbour) of the lines of a cell that have neighbours in it."""
     key, low, high = cell[0].key, cell[0].low, cell[0].high
     left, right = ([r for r in cell if r.block == side] for side in (low, high))
-    parities = [np.array([_letter_parities(r.line) for r in rows], np.int64) for rows in (left, right)]
+    parities = [np.array([_letter_parities(r.line) for r in rows], np.int64).view(np.uint64) for rows in (left, right)]
     maybe = np.bitwise_count(parities[0][:, None] ^ parities[1]) <= 2 * edits
     if low == high:
         maybe = np.triu(maybe, 1)
