@@ -1,8 +1,7 @@
 """Work on each row together with the next one, in an order over the whole table.
 
-Rows are dealt to tasks by ranges of the order and sorted there, so no task sees
-more than its share, however many rows agree in the leading columns. Only the
-first and last row of each task are matched up afterwards.
+Rows are dealt to tasks by ranges of the first column of the order and sorted there.
+Only the first and last row of each task are matched up afterwards.
 """
 
 from __future__ import annotations
@@ -65,8 +64,9 @@ def map_with_next(rows: DataFrame, order: Sequence[str], compute: Callable[[pd.D
                                   for p in ("a_", "b_"))
                 yield compute(now, following)[result_names]
 
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    done = stored(ranged.mapInPandas(walk, walked), name)
+    # The driver samples what rows are dealt by, so that is the first column alone. Digits of hashes pack well.
+    ranged = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    done = stored(ranged.mapInPandas(walk, walked), name, "zstd")
     ends = done.where("_last")
     # One row per task: which task holds the rows that come next.
     by_task = Window.orderBy("_task")
