@@ -16,6 +16,7 @@ import base64
 import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 # How text is cut before encoding, as the published vocabularies expect it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 1 << 18
+CACHED_PIECES = 3 << 17
 TEXTS_AT_ONCE = 1000
 _WHITE_RUN = re.compile(r"\s\s")
 
@@ -41,6 +42,13 @@ def _joined(tokens: list[bytes], packed: bytes) -> bytes:
     return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
+def make_room(cache: dict, most: int) -> None:
+    """Drop the older half of a cache that has grown beyond `most` entries."""
+    if len(cache) > most:
+        for key in list(islice(cache, len(cache) // 2)):
+            del cache[key]
+
+
 class BytePairEncoder:
     """Encodes pieces and texts by the ranks of a vocabulary ({token bytes: id})."""
 
@@ -120,8 +128,7 @@ class BytePairEncoder:
     def extend(self, piece: bytes, last: list[int]) -> list[int]:
         """Complete the table of last tokens for every prefix of piece; last holds those already known."""
         step, token_at, apart = self._step, self._token_at, self._apart
-        if len(apart) > CACHED_PIECES:
-            apart.clear()
+        make_room(apart, CACHED_PIECES)
         for end in range(len(last) + 1, len(piece) + 1):
             node, at, ending = 0, end, []
             while at and (node := step.get(node << 8 | piece[at - 1], 0)):
@@ -173,9 +180,8 @@ class BytePairEncoder:
         of white space is looked up by its space-separated words; other texts are
         cut by the pattern as a whole.
         """
-        for cache in (self._pieces, self._words):
-            if len(cache) > CACHED_PIECES:
-                cache.clear()
+        make_room(self._pieces, CACHED_PIECES)
+        make_room(self._words, CACHED_PIECES)
         words = [None if _WHITE_RUN.search(t) else t.split(" ") for t in texts]
         cut = {i: self.split(t) for i, (t, w) in enumerate(zip(texts, words)) if w is None}
         new = {w: self.split(" " + w) for w in set().union(*(w[1:] for w in words if w)).difference(self._words)}
@@ -284,6 +290,19 @@ def encode(vocabulary: bytes, text: Column) -> Column:
     return packed(text)
 
 
+def encode_and_decode(vocabulary: bytes, text: Column) -> Column:
+    """struct<ids, decoded> of each text: what encode and decode give, from one pass in one process."""
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(vocabulary)
+        for part in texts:
+            ids = [ids for start in range(0, len(part), TEXTS_AT_ONCE) for ids in
+                   encoder.packed([t or "" for t in part[start:start + TEXTS_AT_ONCE]])]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.decode(i) for i in ids]})
+
+    return both(text)
+
+
 def decode(vocabulary: bytes, packed: Column) -> Column:
     """Bytes behind packed ids; null ids give no bytes."""
     @F.pandas_udf("binary")

@@ -65,10 +65,9 @@ def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document, and what they decode to, as digests."""
     vocabulary = byte_bpe.read_vocabulary(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode(vocabulary, F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(byte_bpe.decode(vocabulary, F.col("ids")), 256).alias("decoded_sha256"))
+    both = _table(spark, tables_dir, "documents").select("doc_id", byte_bpe.encode_and_decode(vocabulary, F.col("text")).alias("b"))
+    return both.select("doc_id", (F.octet_length("b.ids") / 4).cast("bigint").alias("n_tokens"),
+                       F.sha2("b.ids", 256).alias("ids_sha256"), F.sha2("b.decoded", 256).alias("decoded_sha256"))
 
 
 @F.pandas_udf(LongType())
