@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from etalage.llm.byte_bpe import make_room
+
 PARQUET_LAYOUT = {
     "parquet.writer.version": "v2",             # delta encoding where no dictionary fits
     "parquet.enable.dictionary": "true",
@@ -50,6 +52,7 @@ class WordEncoder:
         if len(border) != 1:
             raise ValueError("the tokenizer has no single id for the border between words")
         self._border = border[0]
+        self._lowers = np.array_equal(self._ids("AZ Words IT'S"), self._ids("az words it's"))
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<i4")
@@ -67,8 +70,9 @@ class WordEncoder:
                 start = end + 4
 
     def encode(self, texts: Sequence[str], end_id: int) -> list[np.ndarray]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
+        make_room(self._known, CACHED_WORDS)
+        if self._lowers:
+            texts = [t.encode("utf-8", "replace").lower().decode() for t in texts]      # A-Z only, which leaves fewer words to learn
         words = [_LAST_MARK.sub(r" \1", t).replace("\n", " ").split(" ") for t in texts]
         self._learn(list(set().union(*words).difference(self._known)))
         end = np.array([end_id], "<i4").tobytes()
@@ -99,7 +103,7 @@ def write_tokens(documents: DataFrame, tokenizer: str, end_id: int, path: str) -
                                     "start_in_part": before + np.cumsum(n) - n, "n_tokens": n, "ids": ids})
                 before += int(n.sum())
 
-    (documents.select("doc_id", "text").repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    (documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
      .mapInPandas(encode, "doc_id bigint, part int, start_in_part bigint, n_tokens bigint, ids array<int>")
      .write.options(**PARQUET_LAYOUT).parquet(path))
 
