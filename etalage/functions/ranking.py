@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from etalage.session import checkpoint_dir
+
 
 def add_positions(df: DataFrame, order_cols: Sequence[Column], bucket: Column,
                   partition_cols: Sequence[str] = (), name: str = "position") -> DataFrame:
@@ -34,6 +36,24 @@ def add_positions(df: DataFrame, order_cols: Sequence[Column], bucket: Column,
             .drop("_bucket", "_offset"))
 
 
+def add_sorted_positions(df: DataFrame, order_cols: Sequence[Column], partition_cols: Sequence[str] = (),
+                         name: str = "position") -> DataFrame:
+    """Add a 1-based position following order_cols within partition_cols, for any sort key, text included.
+
+    Spark sorts the whole table by ranges that it samples, so no bucket is needed. The
+    sorted rows are stored with their place; then each task's count gives the next one its
+    offset. order_cols should end in a unique key, which also splits runs of equal names.
+    """
+    parts, task = list(partition_cols), F.shiftright("_at", 33)
+    checkpoint_dir(df.sparkSession)
+    placed = df.orderBy(*parts, *order_cols).withColumn("_at", F.monotonically_increasing_id()).checkpoint()
+    runs = placed.groupBy(*parts, task.alias("_task")).agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*parts).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select(*parts, "_task", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return (placed.withColumn("_task", task).join(runs, [*parts, "_task"])
+            .withColumn(name, F.col("_at") + F.col("_shift")).drop("_at", "_task", "_shift"))
+
+
 def time_bucket(ts: Column, seconds: int = 3600, descending: bool = False) -> Column:
     """Coarse time bucket of a timestamp, optionally reversed for newest-first orders."""
     b = F.floor(F.unix_seconds(ts) / F.lit(seconds))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from etalage.functions.columns import norm_name
-from etalage.functions.ranking import add_positions, id_bucket
+from etalage.functions.ranking import add_positions, add_sorted_positions, id_bucket
 
 # The shop's stores, in the order they are listed.
 STORES = ("main", "corner", "sneakers", "kids")
@@ -156,6 +156,26 @@ def browse_catalog(catalog: DataFrame, sort: str = "price", page: int = 2,
         "position", "store", "product_id", "name", "price", "total_items", "total_pages")
 
 
+def list_records(editorial: DataFrame, brands: DataFrame, categories: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The shop's sorted lists, each numbered from 1: active archives by latest date, and names in French order.
+
+    Lists: 'archives', 'brands', 'categories' and 'products' (all candidates of
+    browse_catalog). Undated archives come last. Ties go by store, then by id.
+    """
+    archives = (editorial.filter((F.col("kind") == "archive") & (F.col("is_active") == F.lit(True)))
+                .select(F.lit("archives").alias("list"), F.col("id").alias("record_id"), "name", F.col("date").alias("_date")))
+
+    def by_name(label: str, rows: DataFrame, record_id: str, *more: str) -> DataFrame:
+        return rows.select(F.lit(label).alias("list"), F.col(record_id).alias("record_id"), "name", F.col("name").alias("_name"), *more)
+
+    rows = archives
+    for names in (by_name("brands", brands, "id"), by_name("categories", categories, "id"),
+                  by_name("products", browse_candidates(catalog), "product_id", "store")):
+        rows = rows.unionByName(names, allowMissingColumns=True)
+    order = [F.col("_date").desc_nulls_last(), F.collate("_name", "fr").asc_nulls_last(), F.col("store"), F.col("record_id")]
+    return add_sorted_positions(rows, order, ["list"]).select("list", "position", "store", "record_id", "name")
+
+
 def paginate(df: DataFrame, order_cols: Sequence[Column], bucket: Column,
              size: int = 50) -> DataFrame:
     """Every row with its position, page and page flags at `size` rows per page."""

@@ -387,30 +387,6 @@ def normalize_brand_assets(brands: DataFrame, overrides: DataFrame | None = None
                     F.coalesce("_od", "logo_dark").alias("logo_dark")))
 
 
-def expand_products(templates: DataFrame, catalog: DataFrame, brands: DataFrame) -> DataFrame:
-    """One new product per (template, index): the template's fields and
-    variants, a new id after the store's largest, and a generated reference.
-
-    templates: store, product_id (the template), copies (how many to make).
-    The reference is the brand's first three letters, the template's product id
-    and the copy index.
-    """
-    t = templates.join(catalog, ["store", "product_id"])
-    bname = brands.select(F.col("id").alias("brand_id"), F.col("name").alias("_bname"))
-    t = t.join(bname, "brand_id", "left")
-    prefix = F.upper(F.substring(F.regexp_replace(F.coalesce("_bname", "brand", F.lit("XXX")),
-                                                  r"[^A-Za-z]", ""), 1, 3))
-    number = F.format_string("%05d", "template_id")
-    copies = t.withColumn("copy_index", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    maxes = catalog.groupBy("store").agg(F.max("product_id").alias("_max"))
-    numbered = add_positions(copies, [F.col("product_id"), F.col("copy_index")],
-                             id_bucket(F.col("product_id")), partition_cols=["store"])
-    out = numbered.join(maxes, "store").withColumn("template_id", F.col("product_id"))
-    return (out.withColumn("product_id", F.col("_max") + F.col("position"))
-            .withColumn("store_reference", F.concat_ws("-", prefix, number, F.col("copy_index").cast("string")))
-            .drop("_max", "position", "_bname", "copies"))
-
-
 def extract_archive_images(archives: DataFrame) -> DataFrame:
     """Archive image paths as child rows with a 1-based display order."""
     return (archives.filter(F.col("image_paths").isNotNull())

@@ -185,51 +185,6 @@ def normalize_images(catalog: DataFrame, host: str = "https://img.cdn-shop.test/
                     F.transform("cdn_images", asset).alias("asset_ids")))
 
 
-def edit_variants(catalog: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply an edit list to variant arrays, returning the edited arrays per product.
-
-    edits columns: store, product_id, seq (order of edits), op ('append',
-    'change', 'remove', 'adjust_stock'), pos, size, color, stock. change and
-    remove address an existing position; append adds at the end in seq order;
-    adjust_stock adds stock (floored at 0) to every element of that size.
-    Products without edits keep their arrays.
-    """
-    elems = explode_variants(catalog).select("store", "product_id", "pos", "size", "color", "stock")
-    keyed = ["store", "product_id", "pos"]
-    changes = (edits.filter(F.col("op") == "change")
-               .groupBy(*keyed).agg(F.max_by(F.struct("size", "color", "stock"), "seq").alias("_c")))
-    removes = edits.filter(F.col("op") == "remove").select(*keyed).distinct()
-    kept = (elems.join(removes, keyed, "left_anti").join(changes, keyed, "left")
-            .select(*keyed, F.coalesce("_c.size", "size").alias("size"),
-                    F.coalesce("_c.color", "color").alias("color"),
-                    F.coalesce("_c.stock", "stock").alias("stock")))
-    last_pos = elems.groupBy("store", "product_id").agg(F.max("pos").alias("_last"))
-    appends = (edits.filter(F.col("op") == "append")
-               .join(last_pos, ["store", "product_id"], "left")
-               .withColumn("_rank", F.row_number().over(
-                   Window.partitionBy("store", "product_id").orderBy("seq")))
-               .select("store", "product_id",
-                       (F.coalesce("_last", F.lit(-1)) + F.col("_rank")).cast("int").alias("pos"),
-                       "size", "color", "stock"))
-    merged = kept.unionByName(appends)
-    deltas = (edits.filter(F.col("op") == "adjust_stock")
-              .groupBy("store", "product_id", "size").agg(F.sum("stock").alias("_delta")))
-    adjusted = (merged.join(deltas, ["store", "product_id", "size"], "left")
-                .withColumn("stock", F.when(F.col("_delta").isNull(), F.col("stock"))
-                            .otherwise(F.greatest(F.lit(0), F.coalesce("stock", F.lit(0)) + F.col("_delta")))
-                            .cast("int")))
-    edited = (adjusted.groupBy("store", "product_id")
-              .agg(F.array_sort(F.collect_list(F.struct("pos", "size", "color", "stock"))).alias("_arr"))
-              .select("store", "product_id",
-                      F.transform("_arr", lambda e: F.struct(e["size"].alias("size"), e["color"].alias("color"),
-                                                             e["stock"].alias("stock"))).alias("variants")))
-    touched = (edits.select("store", "product_id").distinct()
-               .join(catalog.select("store", "product_id"), ["store", "product_id"], "left_semi"))
-    nothing = F.array().cast(NESTED_VARIANT_TYPE)       # all variants removed
-    return (touched.join(edited, ["store", "product_id"], "left")
-            .withColumn("variants", F.coalesce(F.col("variants").cast(NESTED_VARIANT_TYPE), nothing)))
-
-
 # Reference SQL (DuckDB, over the raw tables) for the variant jobs.
 _CATALOG = "WITH catalog AS (SELECT DISTINCT ON (store, id) *, id AS product_id FROM products)"
 

@@ -19,6 +19,8 @@ from etalage.operators import payments as pay
 from etalage.operators import social
 from etalage.operators import reports as rep
 from etalage.operators import requests as req
+from etalage.operators import templates as tpl
+from etalage.operators import variant_edits
 from etalage.operators import variants as var
 from etalage.sources.sinks import persist_table, persist_tables
 from etalage.session import new_output_path
@@ -72,6 +74,11 @@ def browse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.browse_catalog(_catalog(t, cat.browse_condition()))
 
 
+def list_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return cat.list_records(t.editorial, t.brands, t.categories, _catalog(t, cat.browse_condition()))
+
+
 def paginate_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = ShopTables(spark, tables_dir)
     return cat.paginate_catalog(_catalog(t, cat.live_filter()))
@@ -740,3 +747,22 @@ def apply_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     persist_tables(spark, "apply_changes", {"catalog": products, "reviews": reviews})
     return (of_products.select("change_id", F.lit("products").alias("table_name"), "outcome")
             .unionByName(of_reviews.select("change_id", F.lit("reviews").alias("table_name"), "outcome")))
+
+
+def edit_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose variant arrays were edited, with their edits counted; writes the catalog and each edit's outcome."""
+    t = ShopTables(spark, tables_dir)
+    edits = t.record_changes.filter(F.col("table_name") == "variants").withColumnRenamed("action", "op")
+    results = persist_table(spark, variant_edits.edit_variants(_catalog(t), edits), "edit_variants", "results")
+    persist_tables(spark, "edit_variants", {
+        "catalog": variant_edits.with_edited_variants(_catalog(t), results),
+        "edits": results.filter(F.col("record") == "edit").select("id", "store", "product_id", "outcome")})
+    return results.filter(F.col("record") == "product").select("store", "product_id", "edits", "applied", "variants")
+
+
+def expand_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products created from templates; writes them, and the references that gave none with the reason."""
+    t = ShopTables(spark, tables_dir)
+    references = persist_table(spark, tpl.expand_references(t.product_templates, _catalog(t)), "expand_products", "references")
+    return persist_table(spark, tpl.expand_products(t.product_templates, references, _catalog(t), t.brands),
+                         "expand_products", "products")

@@ -96,3 +96,7 @@ class ShopTables:
     @cached_property
     def record_changes(self) -> DataFrame:
         return self.read("record_changes")
+
+    @cached_property
+    def product_templates(self) -> DataFrame:
+        return self.read("product_templates")

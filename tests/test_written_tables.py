@@ -1,9 +1,6 @@
 """Tables that jobs write, and small cases that earlier rows or settings once changed."""
 
-from pyspark.sql import functions as F
-
 from etalage.operators import catalog, variants
-from etalage.operators.maintenance import expand_products
 
 
 def test_only_listed_stores_resolve_a_product(spark):
@@ -22,20 +19,3 @@ def test_written_variants_keep_labels_and_missing_stock(spark):
     nested = variants.nest_variants(shelf, rows)
     written = {r.product_id: r.variants for r in variants.with_nested_variants(shelf, nested, rows).collect()}
     assert written == {1: own, 2: '[{"size":"34","color":"Bleu","stock":null}]', 3: "[]"}
-
-
-def test_removing_the_only_variant_leaves_an_empty_array(spark):
-    shelf = spark.createDataFrame([("main", 1, '[{"size":"M","color":"Noir","stock":2}]', "a", 1.0)],
-                                  "store string, product_id bigint, variants string, name string, price double")
-    edits = spark.createDataFrame([("main", 1, 1, "remove", 0, None, None, None)],
-                                  "store string, product_id bigint, seq int, op string, pos int, size string, color string, stock int")
-    assert [r.variants for r in variants.edit_variants(shelf, edits).collect()] == [[]]
-
-
-def test_generated_references_differ_between_templates(spark):
-    shelf = spark.range(1, 400).select(F.lit("main").alias("store"), F.col("id").alias("product_id"),
-                                       F.lit(1).cast("bigint").alias("brand_id"), F.lit("Brand").alias("brand"),
-                                       F.lit("").alias("store_reference"))
-    brands = spark.createDataFrame([(1, "Brand")], "id bigint, name string")
-    made = expand_products(shelf.select("store", "product_id", F.lit(3).alias("copies")), shelf, brands)
-    assert made.select("store_reference").distinct().count() == made.count() == 3 * 399
