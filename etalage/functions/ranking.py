@@ -89,3 +89,24 @@ def add_running_sums(df: DataFrame, values: dict[str, Column], order_cols: Seque
     for n in values:
         out = out.withColumn(n, F.coalesce(F.sum(f"_v_{n}").over(within), F.lit(0)) + F.col(f"_o_{n}"))
     return out.drop("_bucket", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])
+
+
+def add_running_last(df: DataFrame, values: dict[str, Column], order_cols: Sequence[Column],
+                     bucket: Column, partition_cols: Sequence[str]) -> DataFrame:
+    """Add, per name in values, the last non-null value of the strictly earlier rows of the
+    same partition. Hot partitions are split into buckets as in add_running_sums."""
+    parts = list(partition_cols)
+    tagged = df.withColumn("_bucket", bucket)
+    for name, value in values.items():
+        tagged = tagged.withColumn(f"_v_{name}", value)
+    ends = tagged.groupBy(*parts, "_bucket").agg(*[
+        F.max_by(f"_v_{n}", F.when(F.col(f"_v_{n}").isNotNull(), F.struct(*order_cols))).alias(f"_e_{n}") for n in values])
+    before = (Window.partitionBy(*parts).orderBy("_bucket")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    carried = ends.select(*parts, "_bucket", *[F.last(f"_e_{n}", ignorenulls=True).over(before).alias(f"_o_{n}") for n in values])
+    within = (Window.partitionBy(*parts, "_bucket").orderBy(*order_cols)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    out = tagged.join(carried, [*parts, "_bucket"])
+    for n in values:
+        out = out.withColumn(n, F.coalesce(F.last(f"_v_{n}", ignorenulls=True).over(within), F.col(f"_o_{n}")))
+    return out.drop("_bucket", *[f"_v_{n}" for n in values], *[f"_o_{n}" for n in values])

@@ -451,3 +451,15 @@ SELECT r.hint, r.product_id,
                   ORDER BY list_position(['corner', 'sneakers', 'kids', 'main'], k.store) LIMIT 1) END AS store
 FROM refs r
 """
+
+LIST_RECORDS_SQL = """
+WITH rows AS (SELECT 'archives' AS list, CAST(NULL AS VARCHAR) AS store, id AS record_id, name, date, '' AS sort_name
+              FROM editorial WHERE kind = 'archive' AND is_active
+              UNION ALL SELECT 'brands', NULL, id, name, NULL, name FROM brands
+              UNION ALL SELECT 'categories', NULL, id, name, NULL, name FROM categories
+              UNION ALL SELECT 'products', store, id, name, NULL, name FROM (SELECT DISTINCT ON (store, id) * FROM products)
+                        WHERE active AND ((store = 'main' AND store_type = 'adult') OR store IN ('sneakers', 'kids')))
+SELECT list, row_number() OVER (PARTITION BY list ORDER BY date DESC NULLS LAST, sort_name COLLATE fr NULLS LAST, store, record_id) AS position,
+       store, record_id, name
+FROM rows
+"""

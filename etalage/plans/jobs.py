@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etalage.operators import catalog as cat
+from etalage.operators import history
 from etalage.operators import inserts
 from etalage.operators import inventory as inv
 from etalage.operators import maintenance as mnt
@@ -766,3 +767,15 @@ def expand_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     references = persist_table(spark, tpl.expand_references(t.product_templates, _catalog(t)), "expand_products", "references")
     return persist_table(spark, tpl.expand_products(t.product_templates, references, _catalog(t), t.brands),
                          "expand_products", "products")
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    changes = (t.record_changes.filter(F.col("table_name") == "products")
+               .withColumnRenamed("action", "op").withColumnRenamed("column_name", "column"))
+    return history.product_history(_catalog(t), changes)
+
+
+def restock_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = ShopTables(spark, tables_dir)
+    return inv.restock_plan(t.shop_orders, t.order_lines, _catalog(t), t.product_variants, t.stock_reservations)

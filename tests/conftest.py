@@ -12,7 +12,6 @@ import duckdb
 import pytest
 
 from etalage.session import build_session
-from etalage.sources.tables import SHOP_TABLES
 
 
 def data_root() -> str:
@@ -44,11 +43,11 @@ def sf_mid() -> str:
 
 
 def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with each shop table as a view under its own name."""
+    """A DuckDB connection with each table of the folder as a view under its own name."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in SHOP_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(tables_dir)):
+        name, kind = os.path.splitext(file)
+        if kind == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, file)}')")
     return con
