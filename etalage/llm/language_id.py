@@ -6,7 +6,7 @@ explains the text best. A suffix automaton of the sample holds all of its
 substrings, so a phrase grows by one transition per character and ends where there
 is none.
 
-Automata become transition tables, and many stretches of text walk them side by
+Automata become packed transition tables, and many stretches of text walk them side by
 side. Long texts are parsed whole, in stretches; the cuts between stretches are the
 same for every language.
 """
@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
@@ -31,17 +31,18 @@ _END, _GAP, _OTHER = 0, 1, 2        # symbols: past the end, anything but letter
 def language_samples(labelled: DataFrame, chars: int = 40_000) -> dict[str, str]:
     """At most `chars` characters of sample text per language, from labelled (doc_id, text, lang) rows.
 
-    Each language has chars / 400 slots. A slot holds the beginning of one
-    document, the one with the smallest hash, so Spark gathers no more than that
-    per language and task. Rows without text or language are left out.
+    Whole texts are cut into excerpts of 400 characters, and each language keeps the
+    chars / 400 excerpts with the smallest hashes: all of them while they fit, else a spread
+    over all places of all its texts. Texts only travel once the excerpts are chosen. Rows
+    without text or language are left out.
     """
-    slots = max(1, chars // EXCERPT)
-    order = F.struct(F.xxhash64("doc_id", F.lit("order")), "doc_id")
-    rows = (labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-            .select("lang", F.pmod(F.xxhash64("doc_id"), F.lit(slots)).alias("slot"), order.alias("o"),
-                    F.substring("text", 1, EXCERPT).alias("excerpt"))
-            .groupBy("lang", "slot").agg(F.min(F.struct("o", "excerpt")).alias("first"))
-            .select("lang", "slot", "first.excerpt").collect())
+    known = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
+    parts = F.sequence(F.lit(0), F.greatest(F.ceil(F.length("text") / EXCERPT).cast("int") - 1, F.lit(0)))
+    places = known.select("lang", "doc_id", F.explode(parts).alias("part"))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "part"), "doc_id", "part")
+    chosen = places.withColumn("place", F.row_number().over(order)).where(F.col("place") <= max(1, chars // EXCERPT))
+    rows = (known.join(F.broadcast(chosen), ["lang", "doc_id"])
+            .select("lang", "place", F.col("text").substr(F.col("part") * EXCERPT + 1, F.lit(EXCERPT))).distinct().collect())
     found: dict[str, list[str]] = {}
     for lang, _, excerpt in sorted(rows):
         found.setdefault(lang, []).append(excerpt)
@@ -78,6 +79,41 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return steps
 
 
+class Transitions:
+    """An automaton's transitions, packed into one row of cells.
+
+    The transition of a state for a symbol lies in cell base[state] + symbol if that cell
+    names the state as its owner; otherwise there is none. So memory grows with the
+    transitions, however many letters the languages have.
+    """
+
+    def __init__(self, steps: list[dict[int, int]], width: int):
+        self.base = np.zeros(len(steps), np.int32)
+        cells: dict[int, tuple[int, int]] = {}
+        # States that branch go first, each at or after the one before; the many with one transition fill the gaps.
+        base, free = 0, width
+        for state in sorted(range(len(steps)), key=lambda s: -len(steps[s])):
+            step = steps[state]
+            if len(step) == 1:
+                while free in cells:
+                    free += 1
+                base = free - min(step)
+            while any(base + symbol in cells for symbol in step):
+                base += 1
+            self.base[state] = base
+            cells.update((base + symbol, (state, target)) for symbol, target in step.items())
+        size = max(cells, default=0) + width + 1
+        self.owner, self.target = np.full(size, -1, np.int32), np.zeros(size, np.int32)
+        places = np.fromiter(cells, np.int64, len(cells))
+        self.owner[places] = [state for state, _ in cells.values()]
+        self.target[places] = [target for _, target in cells.values()]
+
+    def follow(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Next states; -1 where there is no transition."""
+        cell = self.base[state] + symbol
+        return np.where(self.owner[cell] == state, self.target[cell], -1)
+
+
 class LanguageParser:
     """Counts phrases of texts against each language's sample."""
 
@@ -103,16 +139,9 @@ class LanguageParser:
         gap[:1] = False
         return found[~gap]
 
-    def _table(self, sample: str) -> np.ndarray:
-        """Next state for (state, symbol); -1 ends a phrase. Past the end, a state stays as it is."""
+    def _table(self, sample: str) -> Transitions:
         steps = suffix_automaton(self._symbols(sample).tolist())
-        table = np.full((len(steps), self.width), -1, np.int32)
-        for state, step in enumerate(steps):
-            for symbol, target in step.items():
-                table[state, symbol] = target
-        table[:, _OTHER] = -1
-        table[:, _END] = np.arange(len(steps))
-        return table.ravel()
+        return Transitions([{c: target for c, target in step.items() if c != _OTHER} for step in steps], self.width)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Phrases per text and language, symbols per text, and whether a text has a letter."""
@@ -127,15 +156,14 @@ class LanguageParser:
         owner = np.repeat(np.arange(len(texts)), lanes)
         counts = np.zeros((len(texts), len(self.languages)))
         for k, table in enumerate(self.tables):
-            begin = np.maximum(table[: self.width], 0)
+            every = np.arange(self.width, dtype=np.int32)
+            begin = np.maximum(table.follow(np.zeros_like(every), every), 0)
             state, ended = np.zeros(len(owner), np.int32), np.ones(len(owner), np.int32)
             for column in columns:
-                state *= self.width
-                state += column
-                following = table[state]
-                stop = following < 0
+                following = table.follow(state, column)
+                stop = (following < 0) & (column != _END)
                 ended += stop
-                state = np.where(stop, begin[column], following)
+                state = np.where(following < 0, begin[column], following)
             counts[:, k] = np.bincount(owner, ended, len(texts))
         return counts, np.array([len(s) for s in symbols]), np.array([bool((s > _GAP).any()) for s in symbols])
 

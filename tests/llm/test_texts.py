@@ -131,6 +131,26 @@ def test_languages_and_texts_without_letters(spark):
     assert language_id.LanguageParser({}).predict(["a"]) == (["und"], [0.0])
 
 
+def test_samples_are_spread_over_whole_texts(spark):
+    text = "".join(f"{i:08d}" for i in range(5000))
+    rows = [(1, text, "long"), (2, "a" * 401, "short"), (3, "", "short"), (4, "b", "short"), (4, "b", "short")]
+    labelled = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    whole = language_id.language_samples(labelled)
+    assert sorted(whole["long"].split("\n")) == [text[i:i + 400] for i in range(0, len(text), 400)]
+    assert sorted(whole["short"].split("\n")) == ["", "a", "a" * 400, "b", "b"]
+    few = language_id.language_samples(labelled, 4000)["long"].split("\n")
+    assert len(few) == 10 and max(text.index(part) for part in few) > 20_000
+
+
+def test_transitions_keep_every_step_of_an_automaton():
+    rng = random.Random(5)
+    steps = language_id.suffix_automaton([3 + int(rng.paretovariate(0.5)) % 500 for _ in range(3000)])
+    packed = language_id.Transitions(steps, 503)
+    every = np.arange(503)
+    for state in range(0, len(steps), 7):
+        assert packed.follow(np.full(503, state), every).tolist() == [steps[state].get(c, -1) for c in range(503)]
+
+
 def test_phrases_equal_greedy_matching():
     sample, rng = "abracadabra banana", random.Random(4)
     parser = language_id.LanguageParser({"x": sample})
