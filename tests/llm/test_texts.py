@@ -4,6 +4,7 @@ import random
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -74,6 +75,16 @@ def test_words_learned_together_equal_the_library(tokenizers):
     assert [ids.tolist() for ids in encoder.encode(texts, 2)] == expected
 
 
+def test_marks_after_a_word_make_no_new_words(tokenizers):
+    library = pytest.importorskip("tokenizers").Tokenizer.from_file(f"{tokenizers}/word_bpe_49k.json")
+    with open(f"{tokenizers}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = ["before the slice", None, "sea!! SEA?? sea; sea:\nsüß, süß!!", "", "it's sea."]
+    ids = encoder.encode_column(pa.array(texts).slice(1), 2).to_pylist()
+    assert ids == [[*library.encode(t or "", add_special_tokens=False).ids, 2] for t in texts[1:]]
+    assert sorted(w.decode() for w in encoder._words.to_pylist()) == ["", "!!", ",", ".", ":", ";", "??", "it's", "sea", "süß"]
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.text("ab ", max_size=40), st.text("ab ", max_size=40), st.integers(0, 40), st.integers(0, 40))
 def test_common_extension_equals_walking(a, b, i, j):
